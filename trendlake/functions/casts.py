@@ -42,7 +42,7 @@ def capture_time_from_batch(batch: Column) -> Column:
 
 def trending_day(text: Column) -> Column:
     """The date spelt by a yy.dd.MM trending date (year, day, month); NULL if invalid."""
-    return F.when(text.rlike(TRENDING_DATE), F.try_to_date(text, F.lit("yy.dd.MM")))
+    return F.when(text.rlike(TRENDING_DATE), F.try_to_date(text, "yy.dd.MM"))
 
 
 def to_utc_instant(text: Column) -> Column:

@@ -182,10 +182,7 @@ NOTIFICATION_SCHEMA = T.StructType(
                             T.StructType(
                                 [
                                     T.StructField("bucket", T.StructType([T.StructField("name", _S)])),
-                                    T.StructField(
-                                        "object",
-                                        T.StructType([T.StructField("key", _S), T.StructField("size", T.LongType())]),
-                                    ),
+                                    T.StructField("object", T.StructType([T.StructField("key", _S)])),
                                 ]
                             ),
                         ),
