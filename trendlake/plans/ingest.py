@@ -22,6 +22,7 @@ from trendlake.operators.summaries import entries_views_likes
 from trendlake.plans.reference_sql_parts import CLEANSED_CTE, DIMENSION_CTE, EXTRACTED_CTE, TYPED_LANDING
 from trendlake.schemas import CLEANSED_COLUMNS, DEFAULT_CLEANSED_REGIONS, LANDING_COLUMNS
 from trendlake.session import work_dir
+from trendlake.sinks.catalog_table import write_catalog_table
 from trendlake.sinks.landing_csv import read_landing_csv, write_landing_csv
 from trendlake.sinks.parquet import read_cleansed, write_partitioned
 from trendlake.sinks.warehouse import load_catalog_table
@@ -204,3 +205,15 @@ SELECT doc_path, region,
             WHEN doc_path IN (SELECT doc_path FROM colliding) THEN 'collision' ELSE 'ok' END AS status,
        CASE WHEN has_items THEN json_array_length(body, '$.items')::INT END AS items
 FROM with_items"""
+
+
+# ------------------------------------------------------------------ convert (category documents)
+
+
+def run_convert(docs: DataFrame, table: str, path: str, mode: str = "append") -> DataFrame:
+    """Validate category documents, flatten the valid ones and write them to a catalog table.
+
+    Column names use '_' instead of '.', since dots need quoting in SQL.
+    """
+    flat = dim_ops.convert_category_docs(docs, sep="_")
+    return write_catalog_table(flat, table, path, mode)
