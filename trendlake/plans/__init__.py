@@ -6,3 +6,87 @@
 warehouse tables, stream checkpoints) write below the shared checkpoint folder
 (``spark.checkpoint.dir``) and return what they read back.
 """
+
+from trendlake.plans import chart_analytics, discovery, ingest, monitoring, responses, storage, tag_analytics
+
+# Every job by name: (spark, tables_dir) -> DataFrame.
+JOBS = {
+    name: getattr(module, name)
+    for module, names in [
+        (
+            ingest,
+            [
+                "extract_landing_rows",
+                "landing_batch_manifest",
+                "format_landing_csv_lines",
+                "cleanse_landing",
+                "category_dimension",
+                "validate_category_docs",
+                "convert_category_docs",
+                "curate_warehouse_table",
+                "category_summary",
+                "minimum_slice_category_summary",
+            ],
+        ),
+        (
+            chart_analytics,
+            [
+                "cast_landing_values",
+                "dedupe_chart_entries",
+                "video_chart_history",
+                "video_streaks",
+                "new_and_dropped_entries",
+                "view_growth_between_captures",
+                "rolling_view_average",
+                "latest_video_snapshot",
+                "publish_to_trend_lag",
+                "region_capture_cadence",
+                "channel_first_appearance",
+                "cross_region_reach",
+                "region_overlap",
+                "channel_leaderboard",
+                "top_videos_per_region_month",
+                "category_rank_per_region",
+                "uncategorized_entries",
+                "region_category_rollup",
+                "engagement_rates",
+                "disabled_features_share",
+                "monthly_category_share",
+                "publish_hour_distribution",
+            ],
+        ),
+        (
+            monitoring,
+            [
+                "null_field_profile",
+                "landing_quality_report",
+                "quarantine_bad_counts",
+                "duplicate_entries",
+                "late_landed_batches",
+                "landing_partition_inventory",
+                "decode_notifications",
+                "notification_rejects",
+                "duplicate_notifications",
+                "notification_lineage",
+            ],
+        ),
+        (
+            responses,
+            ["page_parse_report", "items_without_id", "resolve_mixed_statistics", "chart_run_completeness", "chart_positions_from_tokens"],
+        ),
+        (tag_analytics, ["tag_frequency", "tag_cooccurrence", "heavy_hitter_tags", "approx_distinct_videos", "approx_view_quantiles"]),
+        (
+            storage,
+            [
+                "landing_csv_round_trip",
+                "backfill_cleansed_window",
+                "warehouse_incremental_load",
+                "merge_latest_snapshot",
+                "discover_landing_schema",
+                "adhoc_sql",
+            ],
+        ),
+        (discovery, ["near_duplicate_titles", "related_channel_groups", "predict_category_from_text", "forecast_next_capture_views"]),
+    ]
+    for name in names
+}
