@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendlake.operators.joins import broadcast_if_small
 from trendlake.schemas import CORRUPT, PAGE_SCHEMA
 
 RATE_LIMITED = 429
@@ -38,13 +39,15 @@ def is_json_object(body: Column, parsed: Column) -> Column:
 
 
 def with_parsed_body(pages: DataFrame, schema: T.StructType = PAGE_SCHEMA, name: str = "page") -> DataFrame:
-    """Add the parsed body as ``name`` and the flag ``is_object``; drop the raw body."""
+    """Add the parsed body as ``name`` and the flag ``is_object``; drop the raw body.
+
+    The parse is produced by a one-row generator: filters on the parsed value
+    then stay above it instead of being pushed below with the parse copied
+    into them, so each body is parsed exactly once.
+    """
     parsed = parse_json_body(F.col("body"), schema)
-    return (
-        pages.withColumn(name, parsed)
-        .withColumn("is_object", is_json_object(F.col("body"), F.col(name)))
-        .drop("body")
-    )
+    fenced = pages.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+    return fenced.withColumn("is_object", is_json_object(F.col("body"), F.col(name))).drop("body")
 
 
 def discarded_page_paths(pages: DataFrame) -> DataFrame:
@@ -54,8 +57,7 @@ def discarded_page_paths(pages: DataFrame) -> DataFrame:
     * a copy: among responses with equal run_id and page_token (NULL equal to
       NULL) only the least page_path is kept, since copies repeat the body;
     * a run that holds a rate-limited (429) response gives nothing.
-    The result is usually tiny, so the anti-join that applies it becomes a
-    broadcast at run time (AQE) and the body scan is never shuffled.
+    The result is usually tiny (see :func:`kept_pages`).
     """
     meta = pages.select("page_path", "run_id", "page_token", "http_status")
     groups = (
@@ -75,5 +77,9 @@ def discarded_page_paths(pages: DataFrame) -> DataFrame:
 
 
 def kept_pages(pages: DataFrame) -> DataFrame:
-    """Stored responses minus copies and rate-limited runs."""
-    return pages.join(discarded_page_paths(pages), "page_path", "left_anti")
+    """Stored responses minus copies and rate-limited runs.
+
+    The discarded paths are broadcast once a bounded count shows them small,
+    so the responses (and their bodies) are filtered in place, never shuffled.
+    """
+    return pages.join(broadcast_if_small(discarded_page_paths(pages)), "page_path", "left_anti")

@@ -40,11 +40,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     Each round takes the least label among a vertex and its neighbours, then
     jumps every label to its own label (pointer jumping), which shortens long
-    paths quickly. Rounds stop when no label changes; each round's labels are
-    checkpointed so the plan never grows.
+    paths quickly. Rounds stop when no label changes. The edge list and each
+    round's labels are checkpointed, so rounds neither recompute the graph nor
+    grow the plan.
     """
     checkpoint_root(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
     labels = vertices.select("vertex", F.col("vertex").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("vertex", "src"), "src").select(F.col("dst").alias("vertex"), "label")

@@ -56,7 +56,7 @@ def predict_categories(entries: DataFrame, dimension: DataFrame, num_features: i
     region). The model is multinomial naive Bayes over hashed token counts,
     trained in one distributed pass; confidence is the top class probability.
     """
-    docs = video_documents(entries)
+    docs = video_documents(entries).cache()
     known = dimension.select("category_id").distinct()
     labelled = docs.join(known, "category_id", "left_semi")
     unlabelled = docs.join(known, "category_id", "left_anti")
