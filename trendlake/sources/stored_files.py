@@ -25,7 +25,11 @@ def _whole_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .text(root)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("modified_at"))
+        .select(
+            F.try_url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")).alias("file_path"),
+            F.col("value").alias("body"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
+        )
     )
 
 
@@ -40,8 +44,9 @@ def read_stored_responses(spark: SparkSession, root: str) -> DataFrame:
     page_path is the path from ``responses/`` on; region, capture time and page
     number come from the path; fetched_at is the file's modification time. A
     run is one region at one capture. The request token of page n is the
-    nextPageToken of page n - 1 (NULL for page 0), and the HTTP status is the
-    error body's code, or 200.
+    nextPageToken of page n - 1 (NULL for page 0; '#page-<n>' when page n - 1
+    names none, so pages stay distinct), and the HTTP status is the error
+    body's code, or 200.
     """
     ensure_utc(spark)
     files = _whole_files(spark, root, "*.json")
@@ -64,8 +69,11 @@ def read_stored_responses(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.min("next_token").alias("page_token"))
         .select("run_id", (F.col("page_no") + 1).alias("page_no"), "page_token")
     )
+    token = F.when(F.col("page_no") == 0, F.lit(None).cast("string")).otherwise(
+        F.coalesce(F.col("page_token"), F.concat(F.lit("#page-"), F.col("page_no").cast("string")))
+    )
     return pages.join(previous, ["run_id", "page_no"], "left").select(
-        "page_path", "run_id", "region", "captured_at", "fetched_at", "page_token", "http_status", "body"
+        "page_path", "run_id", "region", "captured_at", "fetched_at", token.alias("page_token"), "http_status", "body"
     )
 
 
