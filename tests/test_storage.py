@@ -28,3 +28,30 @@ def test_discover_landing_schema_registers_all_regions(spark, sf001):
     cols = {r.column_name: r for r in jobs.discover_landing_schema(spark, sf001).collect()}
     assert cols["region"].is_partition
     assert set(cols) >= {"video_id", "title", "views", "description", "region"}
+
+
+def test_incremental_load_survives_a_run_that_stopped_before_recording(spark, sf001):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from trendlake.sources.tables import Tables
+
+    tables = Tables(spark, sf001)
+    curated = jobs.curated_with_batches(tables.landing_rows, tables.category_docs)
+    first, last = tables.landing_rows.agg(F.min("landed_at"), F.max("landed_at")).first()
+    root = tempfile.mkdtemp(prefix="trendlake-incremental-")
+    warehouse, ledger = os.path.join(root, "w"), os.path.join(root, "l")
+    middle = first + (last - first) / 2
+    jobs.load_increment(curated, middle, warehouse, ledger, load_id=1)
+    # A second run writes its rows but stops before recording its batches.
+    due = curated.where(F.col("landed_at") <= F.lit(last)).join(jobs.read_ledger(spark, ledger), "source_file", "left_anti")
+    due.select(*jobs.CURATED_COLUMNS).withColumn("load_id", F.lit(2).cast("long")).write.mode("append").partitionBy("load_id").parquet(warehouse)
+    schema = curated.select(*jobs.CURATED_COLUMNS).schema
+    assert jobs.read_warehouse(spark, warehouse, ledger, schema).count() < curated.count()
+    jobs.load_increment(curated, last, warehouse, ledger, load_id=3)
+    jobs.load_increment(curated, last, warehouse, ledger, load_id=4)
+    result = jobs.read_warehouse(spark, warehouse, ledger, schema)
+    assert result.count() == curated.count()
+    assert result.exceptAll(curated.select(*jobs.CURATED_COLUMNS)).count() == 0

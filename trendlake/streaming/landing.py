@@ -159,39 +159,32 @@ _SNAPSHOT_STATE = T.StructType([f for f in SNAPSHOT_SCHEMA.fields if f.name != "
 _STATE_COLUMNS = _SNAPSHOT_STATE.fieldNames()
 
 
-def _order(row) -> tuple:
-    ts = row["captured_at"]
-    return (pd.Timestamp.min if ts is None or pd.isna(ts) else pd.Timestamp(ts), row["region"] or "", row["batch"] or "")
-
-
-def _merge_max(a, b):
-    if a is None or (isinstance(a, float) and pd.isna(a)):
-        return b
-    if b is None or (isinstance(b, float) and pd.isna(b)):
-        return a
-    return max(a, b)
-
-
 def _latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold a micro-batch's entries of one video into its stored best snapshot."""
     (video_id,) = key
-    current = dict(zip(_STATE_COLUMNS, state.get)) if state.exists else None
-    changed = False
-    for pdf in batches:
-        for _, row in pdf.iterrows():
-            incoming = {c: (None if pd.isna(row[c]) else row[c]) for c in _STATE_COLUMNS}
-            if current is None or _order(incoming) > _order(current):
-                current, changed = incoming, True
-            elif _order(incoming) == _order(current):
-                for c in SNAPSHOT_VALUES:
-                    merged = _merge_max(current[c], incoming[c])
-                    if merged != current[c]:
-                        current[c], changed = merged, True
-    if current is not None:
-        state.update(tuple(current[c] for c in _STATE_COLUMNS))
-    if changed:
+    rows = pd.concat(list(batches), ignore_index=True)
+    if state.exists:
+        rows = pd.concat([pd.DataFrame([dict(zip(_STATE_COLUMNS, state.get))]), rows], ignore_index=True)
+    keys = ["captured_at", "region", "batch"]
+    rows = rows.astype({"title": "string", "channel_title": "string", "region": "string", "batch": "string"})
+    per_batch = rows.groupby(keys, dropna=False, sort=False)[SNAPSHOT_VALUES].max().reset_index()
+    ordered = per_batch.assign(_t=per_batch["captured_at"].fillna(pd.Timestamp.min)).sort_values(
+        ["_t", "region", "batch"], na_position="first", kind="stable"
+    )
+    best = ordered.iloc[-1]
+    current = {c: (None if pd.isna(best[c]) else best[c]) for c in _STATE_COLUMNS}
+    previous = dict(zip(_STATE_COLUMNS, state.get)) if state.exists else None
+    state.update(tuple(current[c] for c in _STATE_COLUMNS))
+    if previous is None or any(_differs(previous[c], current[c]) for c in _STATE_COLUMNS):
         yield pd.DataFrame([{"video_id": video_id, **current}], columns=SNAPSHOT_SCHEMA.fieldNames())
 
 
+def _differs(a, b) -> bool:
+    if a is None or (not isinstance(a, str) and pd.isna(a)):
+        return not (b is None or (not isinstance(b, str) and pd.isna(b)))
+    return a != b
+
+
 def start_latest_snapshot(landing: DataFrame, output: str, checkpoint: str, trigger: str = "available") -> StreamingQuery:
     """Each video's latest snapshot kept in keyed state and upserted per micro-batch.
 
