@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest side (rows) shipped to every task instead of shuffled: at the key sizes
+# used here (ids, paths, titles) this stays within tens of megabytes.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -57,17 +57,24 @@ def quarantine_bad_counts(landing: DataFrame) -> DataFrame:
 
 
 def duplicate_entries(landing: DataFrame) -> DataFrame:
-    """(source_file, video_id) listed more than once, and whether all copies are identical."""
-    all_columns = F.struct(*[F.col(c) for c in landing.columns])
-    return (
+    """(source_file, video_id) listed more than once, and whether all copies are identical.
+
+    Repeated keys are found from the two key columns alone (partial counts);
+    only the rows of repeated keys are then compared in full, so long text
+    columns of the other rows are never shuffled.
+    """
+    repeated = (
         landing.groupBy("source_file", "video_id")
-        .agg(
-            F.max("region").alias("region"),
-            F.count(F.lit(1)).alias("copies"),
-            F.countDistinct(all_columns).alias("variants"),
-        )
+        .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .select("source_file", "video_id", "region", "copies", (F.col("variants") == 1).alias("identical"))
+    )
+    rows = landing.join(repeated, ["source_file", "video_id"], "left_semi")
+    all_columns = F.struct(*[F.col(c) for c in landing.columns])
+    variants = rows.groupBy("source_file", "video_id").agg(
+        F.max("region").alias("region"), F.countDistinct(all_columns).alias("variants")
+    )
+    return repeated.join(variants, ["source_file", "video_id"]).select(
+        "source_file", "video_id", "region", "copies", (F.col("variants") == 1).alias("identical")
     )
 
 

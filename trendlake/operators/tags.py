@@ -77,16 +77,20 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
 
 def _partition_summaries(epsilon: float):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        for region, part in rows.groupby("region", sort=False):
-            n = len(part)
-            tags = part["tags"].explode().dropna()
+        counts: dict[str, pd.Series] = {}
+        entries: dict[str, int] = {}
+        occurrences: dict[str, int] = {}
+        for batch in batches:
+            for region, part in batch.groupby("region", sort=False):
+                tags = part["tags"].explode().dropna()
+                entries[region] = entries.get(region, 0) + len(part)
+                occurrences[region] = occurrences.get(region, 0) + len(tags)
+                found = tags.value_counts()
+                counts[region] = found if region not in counts else counts[region].add(found, fill_value=0)
+        for region, n in entries.items():
             # Enough counters that this task's under-count is at most epsilon * n.
-            k = max(1, math.ceil(len(tags) / (epsilon * n)))
-            summary = _reduce(tags.value_counts(), k)
+            k = max(1, math.ceil(occurrences[region] / (epsilon * n)))
+            summary = _reduce(counts.get(region, pd.Series(dtype="int64")), k)
             out = pd.DataFrame({"region": region, "tag": summary.index.astype(str), "count": summary.values.astype("int64")})
             out["entries"] = 0
             out.loc[len(out)] = [region, None, 0, n]
