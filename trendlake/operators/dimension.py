@@ -85,3 +85,36 @@ def category_dimension(docs: DataFrame) -> DataFrame:
         .where(F.col("_n") == 1)
         .select("region", "category_id", "category_title", "assignable", "doc_path")
     )
+
+
+def category_dimension_history(docs: DataFrame) -> DataFrame:
+    """Every version of each (region, category_id) with its validity interval.
+
+    Versions come from the valid documents in (written_at, doc_path) order; a
+    version is valid from its document's written_at until the next version's
+    (valid_to NULL for the current one). The first version is valid from the
+    beginning (valid_from NULL), so no entry is left without a title. Within a
+    document, the first item with the id counts.
+    """
+    items = valid_category_items(docs).select(
+        F.lower("region").alias("region"),
+        "doc_path",
+        "written_at",
+        "item_index",
+        to_whole_number(F.try_variant_get("item", "$.id", "string")).alias("category_id"),
+        F.try_variant_get("item", "$.snippet.title", "string").alias("category_title"),
+        F.try_variant_get("item", "$.snippet.assignable", "boolean").alias("assignable"),
+    ).where(F.col("category_id").isNotNull())
+    first_in_doc = Window.partitionBy("region", "category_id", "doc_path").orderBy("item_index")
+    versions = items.withColumn("_n", F.row_number().over(first_in_doc)).where(F.col("_n") == 1)
+    order = Window.partitionBy("region", "category_id").orderBy("written_at", "doc_path")
+    return versions.select(
+        "region",
+        "category_id",
+        "category_title",
+        "assignable",
+        "doc_path",
+        F.when(F.row_number().over(order) > 1, F.col("written_at")).alias("valid_from"),
+        F.lead("written_at").over(order).alias("valid_to"),
+        F.lead("written_at").over(order).isNull().alias("is_current"),
+    )

@@ -31,3 +31,28 @@ def join_categories(entries: DataFrame, dimension: DataFrame, how: str = "inner"
         "region", "category_id", "category_title", F.col("assignable").alias("category_assignable")
     )
     return entries.join(broadcast_if_small(dim), ["region", "category_id"], how)
+
+
+def join_categories_as_of(entries: DataFrame, history: DataFrame, at: str = "captured_at") -> DataFrame:
+    """Entries joined to the category version valid at their ``at`` time.
+
+    An equi-join on (region, category_id) with the validity interval as an
+    extra condition; the history is small (regions x categories x versions)
+    and broadcast after a size check, so entries are never shuffled for it.
+    """
+    h = history.select(
+        F.col("region").alias("h_region"),
+        F.col("category_id").alias("h_category_id"),
+        "category_title",
+        F.col("assignable").alias("category_assignable"),
+        "valid_from",
+        "valid_to",
+    )
+    t = F.col(at)
+    cond = (
+        (F.col("region") == F.col("h_region"))
+        & (F.col("category_id") == F.col("h_category_id"))
+        & (F.col("valid_from").isNull() | (F.col("valid_from") <= t))
+        & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
+    )
+    return entries.join(broadcast_if_small(h), cond, "inner").drop("h_region", "h_category_id", "valid_from", "valid_to")

@@ -26,6 +26,8 @@ JOBS = {
                 "curate_warehouse_table",
                 "category_summary",
                 "minimum_slice_category_summary",
+                "category_dimension_history",
+                "curate_as_of_capture",
             ],
         ),
         (

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from trendlake.operators import cleanse as cleanse_ops
 from trendlake.operators import dimension as dim_ops
 from trendlake.operators import extract as extract_ops
-from trendlake.operators.joins import join_categories
+from trendlake.functions.casts import capture_time_from_batch
+from trendlake.operators.joins import join_categories, join_categories_as_of
 from trendlake.operators.summaries import category_summary as summarize_categories
 from trendlake.operators.summaries import entries_views_likes
-from trendlake.plans.reference_sql_parts import CLEANSED_CTE, DIMENSION_CTE, EXTRACTED_CTE, TYPED_LANDING
+from trendlake.plans.reference_sql_parts import CAPTURED_AT, CLEANSED_CTE, DIMENSION_CTE, EXTRACTED_CTE, TYPED_LANDING
 from trendlake.schemas import CLEANSED_COLUMNS, DEFAULT_CLEANSED_REGIONS, LANDING_COLUMNS
 from trendlake.session import work_dir
 from trendlake.sinks.catalog_table import write_catalog_table
@@ -138,6 +139,22 @@ def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarize_categories(curated_entries(spark, tables_dir))
 
 
+def category_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each region's category rows, with validity intervals."""
+    return dim_ops.category_dimension_history(Tables(spark, tables_dir).category_docs)
+
+
+def curate_as_of_capture(spark: SparkSession, tables_dir: str, regions=DEFAULT_CLEANSED_REGIONS) -> DataFrame:
+    """Cleansed entries with the category title and flag valid when each entry was captured."""
+    tables = Tables(spark, tables_dir)
+    landing = cleanse_ops.select_regions(tables.landing_rows, regions)
+    typed = landing.select(
+        *cleanse_ops.typed_landing_columns(), "region", capture_time_from_batch(F.col("source_file")).alias("captured_at")
+    )
+    history = dim_ops.category_dimension_history(tables.category_docs)
+    return join_categories_as_of(typed, history).select(*CLEANSED_COLUMNS, "captured_at", "category_title", "category_assignable")
+
+
 def minimum_slice_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw chart responses to the dashboard table in one plan.
 
@@ -187,6 +204,26 @@ SELECT t.region, d.category_title, count(*) AS entries, sum(views)::BIGINT AS vi
 FROM typed t JOIN dimension d ON t.region = d.region AND t.category_id = d.category_id
 GROUP BY t.region, d.category_title"""
 
+_HISTORY = """hist_items AS (
+  SELECT region, doc_path, written_at, category_id, category_title, assignable FROM dim_items WHERE category_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY region, category_id, doc_path ORDER BY item_index) = 1
+),
+history AS (
+  SELECT region, category_id, category_title, assignable, doc_path,
+         CASE WHEN row_number() OVER w > 1 THEN written_at END AS valid_from,
+         lead(written_at) OVER w AS valid_to,
+         lead(written_at) OVER w IS NULL AS is_current
+  FROM hist_items WINDOW w AS (PARTITION BY region, category_id ORDER BY written_at, doc_path)
+)"""
+
+CATEGORY_DIMENSION_HISTORY_SQL = f"WITH {DIMENSION_CTE}, {_HISTORY} SELECT * FROM history"
+
+CURATE_AS_OF_CAPTURE_SQL = f"""WITH {DIMENSION_CTE}, {_HISTORY},
+c AS (SELECT {TYPED_LANDING}, region, {CAPTURED_AT} AS captured_at FROM landing_rows WHERE region IN ('ca', 'gb', 'us'))
+SELECT c.*, h.category_title, h.assignable AS category_assignable
+FROM c JOIN history h ON c.region = h.region AND c.category_id = h.category_id
+ AND (h.valid_from IS NULL OR h.valid_from <= c.captured_at) AND (h.valid_to IS NULL OR c.captured_at < h.valid_to)"""
+
 VALIDATE_CATEGORY_DOCS_SQL = """WITH docs AS (
   SELECT doc_path, region, body,
          CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_object
