@@ -9,8 +9,8 @@ event-time watermark), or when the input is declared complete
 
 Each micro-batch, processed in ``foreachBatch``:
 
-1. records its pages (metadata and extracted rows) and quarantines unusable
-   bodies and id-less items, each under ``batch_id=<n>``;
+1. records its pages (metadata, and extracted rows split by capture day) and
+   quarantines unusable bodies and id-less items, each under ``batch_id=<n>``;
 2. lands the runs that became final and not yet landed: landing CSV under
    ``region=<cc>/batch=<batch name>/``, replacing just those batch folders;
 3. records the landed runs in a ledger under ``batch_id=<n>``.
@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendlake.functions.casts import batch_name
 from trendlake.operators.chart_pages import RATE_LIMITED, with_parsed_body
 from trendlake.operators.extract import landing_values, page_items, quarantined_responses, string_id
+from trendlake.operators.joins import broadcast_if_small
 from trendlake.schemas import LANDING_COLUMNS, PAGE_SCHEMA
 from trendlake.session import path_exists
 from trendlake.sinks.landing_csv import WRITE_OPTIONS
@@ -53,16 +54,18 @@ META_SCHEMA = T.StructType(
 ROW_SCHEMA = T.StructType(
     [T.StructField("page_path", T.StringType()), T.StructField("run_id", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in [*LANDING_COLUMNS, "region", "batch"]]
+    + [T.StructField("capture_day", T.DateType())]
 )
 LEDGER_SCHEMA = T.StructType([T.StructField("run_id", T.LongType())])
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Replace the partitions of micro-batch ``batch_id`` (optionally split further by ``by``)."""
     (
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*by, "batch_id")
         .parquet(path)
     )
 
@@ -85,8 +88,9 @@ def record_pages(pages: DataFrame, state: str, quarantine: str, batch_id: int) -
         *[values[c].alias(c) for c in LANDING_COLUMNS],
         F.lower(F.col("region")).alias("region"),
         batch_name(F.col("captured_at"), F.col("region")).alias("batch"),
+        F.to_date("captured_at").alias("capture_day"),
     )
-    _write_batch(rows, f"{state}/rows", batch_id)
+    _write_batch(rows, f"{state}/rows", batch_id, by=("capture_day",))
     _write_batch(quarantined_responses(pages.select(*META_COLUMNS, "body")), quarantine, batch_id)
 
 
@@ -104,10 +108,14 @@ def land_runs(spark: SparkSession, state: str, landing: str, batch_id: int, wate
     kept_paths = (
         meta.join(due.where(F.col("limited") == 0).select("run_id"), "run_id", "left_semi")
         .groupBy("run_id", "page_token")
-        .agg(F.min("page_path").alias("page_path"))
-        .select("page_path")
+        .agg(F.min("page_path").alias("page_path"), F.to_date(F.max("captured_at")).alias("capture_day"))
+        .select("capture_day", "page_path")
+    )
+    # The stored rows are partitioned by capture day; joining on it lets Spark
+    # prune the scan to the days of the runs being landed.
+    rows = _read(spark, f"{state}/rows", ROW_SCHEMA).join(
+        broadcast_if_small(kept_paths), ["capture_day", "page_path"], "left_semi"
     )
-    rows = _read(spark, f"{state}/rows", ROW_SCHEMA).join(kept_paths, "page_path", "left_semi")
     (
         rows.select(*LANDING_COLUMNS, "region", "batch")
         .repartition("batch")
