@@ -47,17 +47,21 @@ def validate_category_docs(docs: DataFrame, sep: str = ".") -> DataFrame:
     )
 
 
-def valid_category_items(docs: DataFrame, sep: str = ".") -> DataFrame:
-    """Items (as variants) of the documents whose status is 'ok'."""
-    status = validate_category_docs(docs, sep).where(F.col("status") == "ok").select("doc_path")
+def valid_category_items(docs: DataFrame) -> DataFrame:
+    """Items (as variants) of the documents whose status is 'ok' (collisions judged by dot-flattening)."""
+    status = validate_category_docs(docs).where(F.col("status") == "ok").select("doc_path")
     _, items = _doc_items(docs)
     return items.join(status, "doc_path", "left_semi")
 
 
-def convert_category_docs(docs: DataFrame, sep: str = ".") -> DataFrame:
-    """Flat table of the valid documents' items: document columns plus one per leaf path."""
-    items = valid_category_items(docs, sep)
-    return flatten_items(items, keep=[*DOC_META, "item_index"], sep=sep)
+def convert_category_docs(docs: DataFrame, sep: str = ".", as_variant: bool = False) -> DataFrame:
+    """Flat table of the valid documents' items: document columns plus one per leaf path.
+
+    ``sep`` only names the output columns; which documents are valid is
+    decided by dot-flattening, as documents are validated.
+    """
+    items = valid_category_items(docs)
+    return flatten_items(items, keep=[*DOC_META, "item_index"], sep=sep, as_variant=as_variant)
 
 
 def category_dimension(docs: DataFrame) -> DataFrame:

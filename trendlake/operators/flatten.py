@@ -82,9 +82,11 @@ def collision_flag(item: Column, collisions: dict[str, list[tuple[str, ...]]]) -
     return flag
 
 
-def flatten_items(items: DataFrame, keep: list[str], item: str = "item", sep: str = ".") -> DataFrame:
+def flatten_items(items: DataFrame, keep: list[str], item: str = "item", sep: str = ".", as_variant: bool = False) -> DataFrame:
     """One column per leaf path of the items' merged type, named by the joined path.
 
+    Leaves take their merged JSON type, or stay variants with ``as_variant``
+    (a stable type when outputs written at different times are read together).
     Raises ``ValueError`` when two paths flatten to one name anywhere in the
     input; validate documents first to exclude colliding ones.
     """
@@ -92,4 +94,5 @@ def flatten_items(items: DataFrame, keep: list[str], item: str = "item", sep: st
     collisions = colliding_names(paths, sep)
     if collisions:
         raise ValueError(f"flattened name collision: {sorted(collisions)}")
-    return items.select(*keep, *[leaf_value(F.col(item), p, t).alias(sep.join(p)) for p, t in paths])
+    typed = [(p, T.VariantType() if as_variant else t) for p, t in paths]
+    return items.select(*keep, *[leaf_value(F.col(item), p, t).alias(sep.join(p)) for p, t in typed])

@@ -18,12 +18,14 @@ def start_convert_stream(
     Each micro-batch validates its documents, appends the flattened items of
     valid ones under ``batch_id=<n>`` and the status of invalid ones to
     ``rejects``. Replaying a micro-batch rewrites only its own partition.
-    Column sets may differ between batches; read with schema merging.
+    Leaves are stored as variants, since a field's JSON type can differ between
+    documents; column sets may differ between batches, so read with schema
+    merging and ``variant_get``.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        status = validate_category_docs(batch, sep="_").where(F.col("status") != "ok")
-        flat = convert_category_docs(batch, sep="_")
+        status = validate_category_docs(batch).where(F.col("status") != "ok")
+        flat = convert_category_docs(batch, sep="_", as_variant=True)
         for df, path in [(flat, output), (status, rejects)]:
             (
                 df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
