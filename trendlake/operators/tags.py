@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 
 from trendlake.functions.text import NO_TAGS
 
+# Characters trimmed from the ends of a tag: space, tab, LF, CR, vertical tab, form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
 
 def normalized_tags(tags: Column) -> Column:
     """Distinct normalized tags of one entry's tag text.
@@ -19,7 +22,7 @@ def normalized_tags(tags: Column) -> Column:
     Split on '|', trim outer white space, lower-case, drop empties. NULL and
     '[none]' give no tags. A pipe inside an original tag splits it.
     """
-    parts = F.transform(F.split(tags, r"\|"), lambda t: F.lower(F.regexp_replace(t, r"^\s+|\s+$", "")))
+    parts = F.transform(F.split(tags, r"\|"), lambda t: F.lower(F.btrim(t, F.lit(WHITE_SPACE))))
     kept = F.filter(parts, lambda t: t != "")
     return F.when(tags.isNull() | (tags == NO_TAGS), F.array().cast("array<string>")).otherwise(F.array_distinct(kept))
 
