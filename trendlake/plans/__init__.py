@@ -28,6 +28,7 @@ JOBS = {
                 "minimum_slice_category_summary",
                 "category_dimension_history",
                 "curate_as_of_capture",
+                "category_summary_as_of_capture",
             ],
         ),
         (

@@ -155,6 +155,15 @@ def curate_as_of_capture(spark: SparkSession, tables_dir: str, regions=DEFAULT_C
     return join_categories_as_of(typed, history).select(*CLEANSED_COLUMNS, "captured_at", "category_title", "category_assignable")
 
 
+def category_summary_as_of_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard table on the category titles valid when entries were captured.
+
+    A renamed category reports its entries under the title each entry was
+    captured with, instead of merging them all under the newest title.
+    """
+    return summarize_categories(curate_as_of_capture(spark, tables_dir))
+
+
 def minimum_slice_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw chart responses to the dashboard table in one plan.
 
@@ -224,6 +233,10 @@ SELECT c.*, h.category_title, h.assignable AS category_assignable
 FROM c JOIN history h ON c.region = h.region AND c.category_id = h.category_id
  AND (h.valid_from IS NULL OR h.valid_from <= c.captured_at) AND (h.valid_to IS NULL OR c.captured_at < h.valid_to)"""
 
+CATEGORY_SUMMARY_AS_OF_CAPTURE_SQL = f"""SELECT region, category_title, count(*) AS entries, sum(views)::BIGINT AS views,
+       sum(likes)::BIGINT AS likes, count(DISTINCT video_id) AS videos
+FROM ({CURATE_AS_OF_CAPTURE_SQL}) GROUP BY region, category_title"""
+
 VALIDATE_CATEGORY_DOCS_SQL = """WITH docs AS (
   SELECT doc_path, region, body,
          CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_object
