@@ -53,3 +53,15 @@ def test_scans_read_only_needed_columns(spark, sf001):
     tables = Tables(spark, sf001)
     plan = _plan(tables.landing_rows.groupBy("region").agg(F.count("video_id")))
     assert "ReadSchema: struct<video_id:string,region:string>" in plan
+
+
+def test_top_k_jobs_limit_groups_before_the_shuffle(spark, sf001):
+    for name in ["channel_leaderboard", "top_videos_per_region_month"]:
+        plan = _plan(JOBS[name](spark, sf001))
+        assert "WindowGroupLimit" in plan and "Partial" in plan, name
+
+
+def test_snapshot_jobs_use_partial_aggregation_not_windows_over_entries(spark, sf001):
+    plan = _plan(JOBS["latest_video_snapshot"](spark, sf001))
+    assert "Window" not in plan
+    assert "partial_max_by" in plan or "partial_max" in plan
