@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.session import checkpoint_root
+
 # Largest side (rows) shipped to every task instead of shuffled: at the key sizes
 # used here (ids, paths, titles) this stays within tens of megabytes.
 BROADCAST_ROW_LIMIT = 500_000
@@ -13,12 +15,15 @@ BROADCAST_ROW_LIMIT = 500_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
 
-    The count is one small job over the (already small) side; a larger side is
-    returned unchanged and the join falls back to a shuffle join.
+    ``df`` is computed once and checkpointed to the shared checkpoint folder;
+    the count and the join both read that copy. A larger side is returned
+    (checkpointed) without the hint and the join falls back to a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    checkpoint_root(df.sparkSession)
+    stored = df.checkpoint()
+    if stored.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(stored)
+    return stored
 
 
 def join_categories(entries: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
