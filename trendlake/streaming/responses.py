@@ -11,8 +11,11 @@ Each micro-batch, processed in ``foreachBatch``:
 
 1. records its pages (metadata, and extracted rows split by capture day) and
    quarantines unusable bodies and id-less items, each under ``batch_id=<n>``;
-2. lands the runs that became final and not yet landed: landing CSV under
-   ``region=<cc>/batch=<batch name>/``, replacing just those batch folders;
+2. advances the watermark (newest fetch minus lateness, kept in a small
+   progress table) and lands the runs that became final and not yet landed:
+   landing CSV under ``region=<cc>/batch=<batch name>/``, replacing just those
+   batch folders; only the capture days between the previous and the new
+   watermark are read;
 3. records the landed runs in a ledger under ``batch_id=<n>``.
 
 Every write replaces only partitions named by the micro-batch or by its runs,
@@ -49,6 +52,8 @@ META_SCHEMA = T.StructType(
         T.StructField("page_token", T.StringType()),
         T.StructField("http_status", T.IntegerType()),
         T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("capture_day", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 ROW_SCHEMA = T.StructType(
@@ -56,7 +61,16 @@ ROW_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in [*LANDING_COLUMNS, "region", "batch"]]
     + [T.StructField("capture_day", T.DateType())]
 )
-LEDGER_SCHEMA = T.StructType([T.StructField("run_id", T.LongType())])
+LEDGER_SCHEMA = T.StructType(
+    [T.StructField("run_id", T.LongType()), T.StructField("capture_day", T.DateType()), T.StructField("batch_id", T.LongType())]
+)
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("newest", T.TimestampType()),
+        T.StructField("watermark", T.TimestampType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
@@ -78,7 +92,8 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def record_pages(pages: DataFrame, state: str, quarantine: str, batch_id: int) -> None:
     """Keep the micro-batch's page metadata and extracted rows; quarantine what cannot land."""
-    _write_batch(pages.select(*META_COLUMNS), f"{state}/pages", batch_id)
+    meta = pages.select(*META_COLUMNS, F.to_date("captured_at").alias("capture_day"))
+    _write_batch(meta, f"{state}/pages", batch_id, by=("capture_day",))
     items = page_items(with_parsed_body(pages.select(*META_COLUMNS, "body"), PAGE_SCHEMA, "page"))
     listed = items.where(string_id(F.col("item")).isNotNull() & F.col("item")["statistics"].isNotNull())
     values = landing_values(listed)
@@ -94,10 +109,25 @@ def record_pages(pages: DataFrame, state: str, quarantine: str, batch_id: int) -
     _write_batch(quarantined_responses(pages.select(*META_COLUMNS, "body")), quarantine, batch_id)
 
 
-def land_runs(spark: SparkSession, state: str, landing: str, batch_id: int, watermark=None) -> None:
-    """Land every run not landed yet whose capture is before ``watermark`` (all runs when None)."""
-    meta = _read(spark, f"{state}/pages", META_SCHEMA)
-    landed = _read(spark, f"{state}/landed", LEDGER_SCHEMA).select("run_id")
+def _days(df: DataFrame, since, until) -> DataFrame:
+    """Rows of capture days from the day of ``since`` to the day of ``until`` (open ends when None)."""
+    if since is not None:
+        df = df.where(F.col("capture_day") >= F.to_date(F.lit(since)))
+    if until is not None:
+        df = df.where(F.col("capture_day") <= F.to_date(F.lit(until)))
+    return df
+
+
+def land_runs(spark: SparkSession, state: str, landing: str, batch_id: int, watermark=None, since=None) -> None:
+    """Land every run not landed yet whose capture is before ``watermark`` (all runs when None).
+
+    Runs captured before ``since`` (the previous watermark) were landed by
+    earlier micro-batches, so only capture days from ``since`` to
+    ``watermark`` are read: the metadata and ledger scans are pruned to
+    those day partitions instead of the whole history.
+    """
+    meta = _days(_read(spark, f"{state}/pages", META_SCHEMA), since, watermark)
+    landed = _days(_read(spark, f"{state}/landed", LEDGER_SCHEMA), since, watermark).select("run_id")
     runs = meta.groupBy("run_id").agg(
         F.max("captured_at").alias("captured_at"),
         F.max((F.col("http_status") == RATE_LIMITED).cast("int")).alias("limited"),
@@ -125,7 +155,27 @@ def land_runs(spark: SparkSession, state: str, landing: str, batch_id: int, wate
         .options(**WRITE_OPTIONS)
         .csv(landing)
     )
-    _write_batch(due.select("run_id"), f"{state}/landed", batch_id)
+    ledger = due.select("run_id", F.to_date("captured_at").alias("capture_day"))
+    _write_batch(ledger, f"{state}/landed", batch_id, by=("capture_day",))
+
+
+def advance_watermark(spark: SparkSession, state: str, batch_id: int, lateness_hours: float):
+    """(previous watermark, new watermark) after micro-batch ``batch_id``; the new one is recorded.
+
+    The newest fetch is carried forward in a one-row-per-batch progress
+    table, so no micro-batch rescans the history to find it.
+    """
+    progress = _read(spark, f"{state}/progress", PROGRESS_SCHEMA).where(F.col("batch_id") < batch_id)
+    before = progress.agg(F.max("newest"), F.max("watermark")).first()
+    pages = _read(spark, f"{state}/pages", META_SCHEMA).where(F.col("batch_id") == batch_id)
+    batch_newest = pages.agg(F.max("fetched_at")).first()[0]
+    newest = max([t for t in (before[0], batch_newest) if t is not None], default=None)
+    if newest is None:
+        return before[1], None
+    watermark = newest - dt.timedelta(hours=lateness_hours)
+    row = spark.createDataFrame([(newest, watermark)], "newest timestamp, watermark timestamp")
+    _write_batch(row, f"{state}/progress", batch_id)
+    return before[1], watermark
 
 
 def start_extract_stream(
@@ -142,9 +192,9 @@ def start_extract_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         record_pages(batch, state, quarantine, batch_id)
-        newest = _read(spark, f"{state}/pages", META_SCHEMA).agg(F.max("fetched_at")).first()[0]
-        if newest is not None:
-            land_runs(spark, state, landing, batch_id, newest - dt.timedelta(hours=lateness_hours))
+        previous, watermark = advance_watermark(spark, state, batch_id, lateness_hours)
+        if watermark is not None:
+            land_runs(spark, state, landing, batch_id, watermark, since=previous)
 
     writer = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return with_trigger(writer, trigger).start()
@@ -152,7 +202,6 @@ def start_extract_stream(
 
 def flush_pending_runs(spark: SparkSession, state: str, landing: str) -> None:
     """Declare the input complete and land every run still waiting for the watermark."""
-    ledger = _read(spark, f"{state}/landed", T.StructType(list(LEDGER_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())]))
-    last = ledger.agg(F.max("batch_id")).first()[0]
+    last = _read(spark, f"{state}/progress", PROGRESS_SCHEMA).agg(F.max("batch_id")).first()[0]
     land_runs(spark, state, landing, (last or 0) + 1, watermark=None)
 
