@@ -55,3 +55,24 @@ def test_incremental_load_survives_a_run_that_stopped_before_recording(spark, sf
     result = jobs.read_warehouse(spark, warehouse, ledger, schema)
     assert result.count() == curated.count()
     assert result.exceptAll(curated.select(*jobs.CURATED_COLUMNS)).count() == 0
+
+
+def test_change_log_compaction_keeps_the_current_rows(spark):
+    import os
+    import tempfile
+
+    from pyspark.sql import types as T
+
+    from trendlake.sinks.changelog import compact, read_current, write_changes
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    path = os.path.join(tempfile.mkdtemp(prefix="trendlake-log-"), "log")
+    write_changes(spark.createDataFrame([("a", 1), ("b", 1)], schema), path, 0)
+    write_changes(spark.createDataFrame([("a", 2)], schema), path, 1)
+    write_changes(spark.createDataFrame([("a", 2)], schema), path, 1)
+    assert compact(spark, path, ["k"], schema) == 1
+    write_changes(spark.createDataFrame([("b", 5), ("c", 1)], schema), path, 2)
+    got = sorted(tuple(r) for r in read_current(spark, path, ["k"], schema).collect())
+    assert got == [("a", 2), ("b", 5), ("c", 1)]
+    assert compact(spark, path, ["k"], schema) == 2
+    assert sorted(tuple(r) for r in read_current(spark, path, ["k"], schema).collect()) == got
