@@ -228,3 +228,9 @@ def test_landing_csv_binds_by_header(spark):
         f.write(",".join(header) + "\n" + ",".join(["x"] * 16) + "\n")
     with pytest.raises(Exception):
         read_landing_csv(spark, os.path.join(root, "swapped")).collect()
+
+
+def test_quarantine_names_id_less_items_and_unreadable_bodies(spark):
+    pages = _pages(spark, [_page("p0", 1, EDGE_PAGE), _page("p1", 2, '{"items": [{"id": 7, "statistics": {}}, ')])
+    got = sorted((r.page_path, r.item_index, r.reason) for r in extract.quarantined_responses(pages).collect())
+    assert got == [("p0", 7, "missing_id"), ("p1", None, "invalid_json")]

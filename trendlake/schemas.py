@@ -131,6 +131,14 @@ PAGE_SCHEMA = T.StructType(
     ]
 )
 
+# A chart response read only for its item ids (for quarantining id-less items).
+PAGE_IDS_SCHEMA = T.StructType(
+    [
+        T.StructField("items", T.ArrayType(T.StructType([T.StructField("id", T.VariantType())]))),
+        T.StructField(CORRUPT, _S),
+    ]
+)
+
 # A chart response read only for its paging structure (no item fields).
 PAGE_OUTLINE_SCHEMA = T.StructType(
     [
