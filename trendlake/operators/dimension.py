@@ -122,3 +122,23 @@ def category_dimension_history(docs: DataFrame) -> DataFrame:
         F.lead("written_at").over(order).alias("valid_to"),
         F.lead("written_at").over(order).isNull().alias("is_current"),
     )
+
+
+def category_title_changes(docs: DataFrame) -> DataFrame:
+    """Each rename of a category between consecutive versions of its region's documents.
+
+    One row per (region, category_id) and new version whose title differs from
+    the previous version's (NULL-safe): old and new title, and when the new
+    title took effect (its document's written_at).
+    """
+    history = category_dimension_history(docs)
+    order = Window.partitionBy("region", "category_id").orderBy(F.col("valid_from").asc_nulls_first(), "doc_path")
+    with_previous = history.select(
+        "region",
+        "category_id",
+        F.lag("category_title").over(order).alias("old_title"),
+        F.col("category_title").alias("new_title"),
+        F.col("valid_from").alias("changed_at"),
+        F.row_number().over(order).alias("_n"),
+    )
+    return with_previous.where((F.col("_n") > 1) & ~F.col("old_title").eqNullSafe(F.col("new_title"))).drop("_n")

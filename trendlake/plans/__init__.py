@@ -27,6 +27,7 @@ JOBS = {
                 "category_summary",
                 "minimum_slice_category_summary",
                 "category_dimension_history",
+                "category_title_changes",
                 "curate_as_of_capture",
                 "category_summary_as_of_capture",
             ],

@@ -144,6 +144,11 @@ def category_dimension_history(spark: SparkSession, tables_dir: str) -> DataFram
     return dim_ops.category_dimension_history(Tables(spark, tables_dir).category_docs)
 
 
+def category_title_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category renames between document versions, per region and category id."""
+    return dim_ops.category_title_changes(Tables(spark, tables_dir).category_docs)
+
+
 def curate_as_of_capture(spark: SparkSession, tables_dir: str, regions=DEFAULT_CLEANSED_REGIONS) -> DataFrame:
     """Cleansed entries with the category title and flag valid when each entry was captured."""
     tables = Tables(spark, tables_dir)
@@ -227,6 +232,14 @@ history AS (
 
 CATEGORY_DIMENSION_HISTORY_SQL = f"WITH {DIMENSION_CTE}, {_HISTORY} SELECT * FROM history"
 
+CATEGORY_TITLE_CHANGES_SQL = f"""WITH {DIMENSION_CTE}, {_HISTORY},
+o AS (
+  SELECT region, category_id, lag(category_title) OVER w AS old_title, category_title AS new_title,
+         valid_from AS changed_at, row_number() OVER w AS n
+  FROM history WINDOW w AS (PARTITION BY region, category_id ORDER BY valid_from ASC NULLS FIRST, doc_path)
+)
+SELECT region, category_id, old_title, new_title, changed_at FROM o WHERE n > 1 AND old_title IS DISTINCT FROM new_title"""
+
 CURATE_AS_OF_CAPTURE_SQL = f"""WITH {DIMENSION_CTE}, {_HISTORY},
 c AS (SELECT {TYPED_LANDING}, region, {CAPTURED_AT} AS captured_at FROM landing_rows WHERE region IN ('ca', 'gb', 'us'))
 SELECT c.*, h.category_title, h.assignable AS category_assignable
