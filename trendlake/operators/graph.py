@@ -35,28 +35,38 @@ def channel_links(landing: DataFrame, max_channels_per_tag: int = 20, min_shared
     return channels, edges
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(vertex, component): the least vertex of each connected component.
 
-    Each round takes the least label among a vertex and its neighbours, then
-    jumps every label to its own label (pointer jumping), which shortens long
-    paths quickly. Rounds stop when no label changes. The edge list and each
+    In each round a vertex takes the least label among its neighbours and
+    offers it to the vertex that its own label names as well, so whole groups
+    merge at once; then every label is replaced by its own label (pointer
+    jumping). Long paths end after about as many rounds as their length has
+    binary digits. Rounds go on until no label changes. The edge list and each
     round's labels are checkpointed, so rounds neither recompute the graph nor
     grow the plan.
     """
     checkpoint_root(vertices.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
-    labels = vertices.select("vertex", F.col("vertex").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("vertex", "src"), "src").select(F.col("dst").alias("vertex"), "label")
-        lowest = labels.unionByName(offered).groupBy("vertex").agg(F.min("label").alias("label"))
-        hop = lowest.select(F.col("vertex").alias("label"), F.col("label").alias("label2"))
-        jumped = lowest.join(hop, "label", "left").select("vertex", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        new = jumped.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "vertex").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    labels = vertices.select("vertex", F.col("vertex").alias("label"), F.lit(True).alias("changed")).checkpoint()
+    while labels.where("changed").limit(1).count():
+        current = labels.drop("changed")
+        least = both.join(current.withColumnRenamed("vertex", "src"), "src").groupBy("dst").agg(F.min("label").alias("offer"))
+        offers = current.join(least, F.col("vertex") == F.col("dst"))
+        lowest = (
+            current.withColumn("old", F.col("label"))
+            .unionByName(offers.select("vertex", F.col("offer").alias("label"), F.lit(None).alias("old")))
+            .unionByName(offers.select(F.col("label").alias("vertex"), F.col("offer").alias("label"), F.lit(None).alias("old")))
+            .groupBy("vertex")
+            .agg(F.min("label").alias("label"), F.min("old").alias("old"))
+        )
+        hop = lowest.select(F.col("vertex").alias("label"), F.col("label").alias("next"))
+        labels = (
+            lowest.join(hop, "label")
+            .select("vertex", F.least("label", "next").alias("label"), "old")
+            .select("vertex", "label", (F.col("label") != F.col("old")).alias("changed"))
+            .checkpoint()
+        )
     return labels.select("vertex", F.col("label").alias("component"))
 
 
