@@ -18,26 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlake.llm.text_batches import add_columns, as_bytes
+from trendlake.llm.text_batches import add_columns, as_bytes, split_words
 from trendlake.session import work_dir
 
 WINDOW_WORDS = 13
 #: Benchmark text compiled into one set of search tables; more text is searched in further passes.
 BLOCK_BYTES = 8 << 20
 
-#: Lower-cases A-Z and turns ASCII characters other than letters and digits into spaces.
-WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
-
 #: A stretch of text that is searched by one cursor; many cursors advance together.
 STRETCH = 1024
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def split_words(text: bytes) -> list[bytes]:
-    """Lower-cased runs of ASCII letters, digits and non-ASCII characters."""
-    return text.translate(WORD_BYTES).split()
-
-
 def spaced(words: Sequence[bytes]) -> bytes:
     """Words with one space before, between and after them, so that matches start and end at word edges."""
     return b" " + b" ".join(words) + b" " if words else b""
