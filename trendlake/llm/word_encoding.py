@@ -8,8 +8,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers; beyond it the cache starts anew.
-CACHED_WORDS = 600_000
+#: Words that a worker adds to its cache before those not met since the last such time are forgotten.
+CACHED_WORDS = 400_000
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -29,14 +29,38 @@ class WordEncoder(dict):
 
     def __init__(self, definition: str) -> None:
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        self.simple = self.whole(letters) == self.whole(letters.upper()) == self.plain(letters) and all(
+            self.whole(letters + mark) == self.whole(letters) + self.whole(mark) for mark in ",."
+        )
+
+    def whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def plain(self, word: str) -> bytes:
+        """The ids of lower-case ASCII letters, which pass the tokenizer's first steps unchanged."""
+        return np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
+
+    def encoded(self, word: str) -> bytes:
+        """The ids of a new word; case and a closing mark are taken off first, as the rest may be known."""
+        if self.simple and word[:-1].isalpha() and word[-1] in ",.":
+            return self[word[:-1]] + self[word[-1]]
+        if self.simple and word.isascii() and word.isalpha():
+            return self.plain(word) if word.islower() else self[word.lower()]
+        return self.whole(word)
 
     def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encoded(word)
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) < 64:
             self[word] = ids
         return ids
