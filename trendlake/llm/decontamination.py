@@ -206,7 +206,7 @@ def _search_block(
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         tables = shared.value
         texts = [split_words(x) for x in as_bytes(batch.column(text))]
-        ranges: list[list] = batch.column("hit_words").to_pylist() if found else [[] for _ in texts]
+        ranges = [[tuple(r) for r in x] for x in batch.column("hit_words").to_pylist()] if found else [[] for _ in texts]
         items = [set(x) for x in batch.column("item_ids").to_pylist()] if found else [set() for _ in texts]
         for row, first, number in tables.occurrences(texts):
             ranges[row].append((first, first + int(tables.words[number])))
