@@ -157,3 +157,14 @@ def test_forecast_no_worse_than_repeating_previous(spark, request, data):
     ours = [abs(r.predicted_views - r.actual_views) / r.actual_views for r in rows if r.actual_views > 0]
     base = [abs(naive[(r.region, r.video_id)] - r.actual_views) / r.actual_views for r in rows if r.actual_views > 0]
     assert statistics.median(ours) <= statistics.median(base)
+
+
+def test_long_path_is_one_component(spark):
+    """A path whose vertices are in the least helpful order."""
+    from trendlake.operators.graph import connected_components
+
+    path = [0, *range(1000, 0, -1)]
+    edges = spark.createDataFrame(list(zip(path, path[1:])), "src int, dst int")
+    vertices = spark.range(1002).selectExpr("CAST(id AS int) AS vertex")
+    found = connected_components(vertices, edges).groupBy("component").count().collect()
+    assert {(r["component"], r["count"]) for r in found} == {(0, 1001), (1001, 1)}

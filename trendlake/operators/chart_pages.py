@@ -8,16 +8,16 @@ one ``chart_pages`` row. A retried fetch is stored again under another path
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlake.operators.joins import broadcast_if_small
-from trendlake.schemas import CORRUPT, PAGE_SCHEMA
+from trendlake.operators.joins import stored_side
+from trendlake.schemas import CORRUPT, PAGE_IDS_SCHEMA, PAGE_SCHEMA
 
 RATE_LIMITED = 429
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json_body(body: Column, schema: T.StructType) -> Column:
@@ -26,16 +26,30 @@ def parse_json_body(body: Column, schema: T.StructType) -> Column:
 
 
 def is_json_object(body: Column, parsed: Column) -> Column:
-    """True when ``body`` is valid JSON text of an object.
+    """True when ``body`` is valid JSON text of one object and nothing else.
 
-    ``parsed`` is the struct from :func:`parse_json_body`. The full variant parse
-    only runs for the rare bodies the struct parse flagged (bad text, or a
-    field of an unexpected type inside a valid object).
+    ``parsed`` is the struct from :func:`parse_json_body`, which stops at the
+    object's end; text after it shows when the body is counted as the only
+    element of an array. The full variant parse only runs for the rare bodies
+    that the struct parse flagged (bad text, or a field of an unexpected type
+    inside a valid object).
     """
     flagged = parsed[CORRUPT].isNotNull()
-    object_text = body.rlike(r"^\s*\{")
-    reparsed = F.schema_of_variant(F.try_parse_json(body)).startswith("OBJECT")
-    return F.when(parsed.isNull(), F.lit(False)).when(flagged, F.coalesce(reparsed, F.lit(False))).otherwise(object_text)
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    object_text = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$") & F.coalesce(alone, F.lit(False))
+    reparsed = F.coalesce(F.schema_of_variant(F.try_parse_json(body)).startswith("OBJECT"), F.lit(False))
+    return F.when(parsed.isNull(), F.lit(False)).when(flagged, object_text & reparsed).otherwise(object_text)
+
+
+def readable_items(body: Column, parsed: Column, items: T.ArrayType) -> Column:
+    """The parsed items; for a body that the parse flagged, each item that is an object parsed alone.
+
+    One element of another type would otherwise hide all items of its page.
+    """
+    elements = F.try_variant_get(F.try_parse_json(body), "$.items", "array<variant>")
+    objects = F.filter(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    alone = F.from_json(F.concat(F.lit("["), F.array_join(F.transform(objects, lambda e: F.to_json(e)), ","), F.lit("]")), items, _JSON_OPTIONS)
+    return F.when(parsed[CORRUPT].isNotNull() & parsed["items"].isNull(), alone).otherwise(parsed["items"])
 
 
 def with_parsed_body(pages: DataFrame, schema: T.StructType = PAGE_SCHEMA, name: str = "page") -> DataFrame:
@@ -47,28 +61,41 @@ def with_parsed_body(pages: DataFrame, schema: T.StructType = PAGE_SCHEMA, name:
     """
     parsed = parse_json_body(F.col("body"), schema)
     fenced = pages.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
-    return fenced.withColumn("is_object", is_json_object(F.col("body"), F.col(name))).drop("body")
+    value = F.col(name)
+    items = schema["items"].dataType if "items" in schema.names else None
+    if items is not None and isinstance(items.elementType, T.StructType):
+        value = value.withField("items", readable_items(F.col("body"), F.col(name), items))
+    checked = F.struct(value.alias(name), is_json_object(F.col("body"), F.col(name)).alias("is_object"))
+    return fenced.select(*[F.col(c) for c in pages.columns if c != "body"], F.inline(F.array(checked)))
+
+
+def usefulness(parsed_pages: DataFrame, name: str = "page") -> Column:
+    """2 for a response with an items array, 1 for another JSON object, 0 for an unreadable body."""
+    return F.when(~F.col("is_object"), 0).when(F.col(name)["items"].isNull(), 1).otherwise(2)
 
 
 def discarded_page_paths(pages: DataFrame) -> DataFrame:
     """page_path of every stored response that contributes no entries.
 
-    Two reasons, both decided from page metadata alone (the body is not read):
-    * a copy: among responses with equal run_id and page_token (NULL equal to
-      NULL) only the least page_path is kept, since copies repeat the body;
-    * a run that holds a rate-limited (429) response gives nothing.
-    The result is usually tiny (see :func:`kept_pages`).
+    * A copy: among responses with equal run_id and page_token (NULL equal to
+      NULL) one is kept, a readable one with items if there is any, then the one
+      with the least page_path. Bodies are read only where copies exist.
+    * A run that holds a rate-limited (429) response gives nothing.
     """
     meta = pages.select("page_path", "run_id", "page_token", "http_status")
-    groups = (
+    copied = (
         meta.groupBy("run_id", "page_token")
-        .agg(F.min("page_path").alias("keep_path"), F.count(F.lit(1)).alias("copies"))
+        .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .select(F.col("run_id").alias("g_run"), F.col("page_token").alias("g_token"), "keep_path")
+        .select(F.col("run_id").alias("g_run"), F.col("page_token").alias("g_token"))
     )
+    same = (F.col("run_id") == F.col("g_run")) & F.col("page_token").eqNullSafe(F.col("g_token"))
+    copies = with_parsed_body(pages.select("page_path", "run_id", "page_token", "body").join(stored_side(copied), same, "left_semi"), PAGE_IDS_SCHEMA)
+    best = Window.partitionBy("run_id", "page_token").orderBy(F.desc("useful"), "page_path")
     losers = (
-        meta.join(groups, (meta.run_id == groups.g_run) & meta.page_token.eqNullSafe(groups.g_token), "inner")
-        .where(F.col("page_path") != F.col("keep_path"))
+        copies.select("page_path", "run_id", "page_token", usefulness(copies).alias("useful"))
+        .withColumn("place", F.row_number().over(best))
+        .where(F.col("place") > 1)
         .select("page_path")
     )
     limited_runs = meta.where(F.col("http_status") == RATE_LIMITED).select("run_id").distinct()
@@ -76,10 +103,11 @@ def discarded_page_paths(pages: DataFrame) -> DataFrame:
     return losers.unionByName(limited)
 
 
-def kept_pages(pages: DataFrame) -> DataFrame:
-    """Stored responses minus copies and rate-limited runs.
+def without_discarded(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """``rows`` taken from ``pages`` (with their page_path), less those of copies and rate-limited runs.
 
-    The discarded paths are broadcast once a bounded count shows them small,
-    so the responses (and their bodies) are filtered in place, never shuffled.
+    The discarded paths are stored first, so that Spark knows their size when it
+    chooses the join. If they are many, it shuffles ``rows``: give the parsed
+    entries rather than raw bodies.
     """
-    return pages.join(broadcast_if_small(discarded_page_paths(pages)), "page_path", "left_anti")
+    return rows.join(stored_side(discarded_page_paths(pages)), "page_path", "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.session import checkpoint_root
+from trendlake.session import checkpoint_root, work_dir
 
 # Largest side (rows) shipped to every task instead of shuffled: at the key sizes
 # used here (ids, paths, titles) this stays within tens of megabytes.
@@ -26,6 +26,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return stored
 
 
+def stored_side(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder and read back, for one side of a join.
+
+    Spark then knows its size in bytes and sends it to every task if it is below
+    ``spark.sql.autoBroadcastJoinThreshold``; a larger side is shuffled.
+    """
+    path = work_dir(df.sparkSession, "join-side")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_categories(entries: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
     """Entries joined to the dimension on (region, category_id).
 

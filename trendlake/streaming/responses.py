@@ -1,75 +1,63 @@
 """Extraction of landing entries from chart responses as they arrive (a file stream of pages).
 
-Pages of a run arrive in fetch order, possibly hours or days after capture,
-and a rate-limited (429) page anywhere in a run voids the whole run. A run's
-entries are therefore landed only when the job can tell they are final: when
-the newest fetch seen is more than ``lateness`` past the run's capture (the
-event-time watermark), or when the input is declared complete
-(:func:`flush_pending_runs`).
+Pages of a run arrive in fetch order, possibly hours or weeks after capture and
+after later runs. Any page can change what its run contributes: a better copy of
+a page replaces another, and a rate-limited (429) response voids the whole run.
+So each micro-batch judges anew every landed batch that one of its pages belongs
+to, however old, from all pages known by then.
 
 Each micro-batch, processed in ``foreachBatch``:
 
 1. records its pages (metadata, and extracted rows split by capture day) and
    quarantines unusable bodies and id-less items, each under ``batch_id=<n>``;
-2. advances the watermark (newest fetch minus lateness, kept in a small
-   progress table) and lands the runs that became final and not yet landed:
-   landing CSV under ``region=<cc>/batch=<batch name>/``, replacing just those
-   batch folders; only the capture days between the previous and the new
-   watermark are read;
-3. records the landed runs in a ledger under ``batch_id=<n>``.
-
-Every write replaces only partitions named by the micro-batch or by its runs,
-so a micro-batch replayed after a failure rewrites the same files: no row is
-written twice and none is lost.
+2. rewrites the landing CSV of the touched batches, each under
+   ``region=<cc>/batch=<batch name>/``;
+3. records for each touched batch whether it has rows. Files of a batch that has
+   none any more stay where they are, but :func:`read_landed` leaves them out.
+
+Work follows the new pages: older metadata and rows are read only for the
+capture days of touched batches. Every write replaces only partitions named by
+the micro-batch or by its landed batches, so a micro-batch replayed after a
+failure rewrites the same files: no row is written twice and none is lost.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.functions.casts import batch_name
-from trendlake.operators.chart_pages import RATE_LIMITED, with_parsed_body
+from trendlake.operators.chart_pages import RATE_LIMITED, usefulness, with_parsed_body
 from trendlake.operators.extract import landing_values, page_items, quarantined_responses, string_id
-from trendlake.operators.joins import broadcast_if_small
-from trendlake.schemas import LANDING_COLUMNS, PAGE_SCHEMA
+from trendlake.operators.joins import stored_side
+from trendlake.schemas import LANDING_COLUMNS
 from trendlake.session import path_exists
-from trendlake.sinks.landing_csv import WRITE_OPTIONS
+from trendlake.sinks.landing_csv import WRITE_OPTIONS, read_landing_csv
 from trendlake.streaming.common import with_trigger
 
-META_COLUMNS = ["page_path", "run_id", "region", "captured_at", "page_token", "http_status", "fetched_at"]
+PAGE_COLUMNS = ["page_path", "run_id", "region", "captured_at", "page_token", "http_status", "body"]
 
 META_SCHEMA = T.StructType(
     [
         T.StructField("page_path", T.StringType()),
         T.StructField("run_id", T.LongType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("captured_at", T.TimestampType()),
         T.StructField("page_token", T.StringType()),
         T.StructField("http_status", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("useful", T.IntegerType()),
+        T.StructField("batch", T.StringType()),
         T.StructField("capture_day", T.DateType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
 ROW_SCHEMA = T.StructType(
-    [T.StructField("page_path", T.StringType()), T.StructField("run_id", T.LongType())]
+    [T.StructField("page_path", T.StringType())]
     + [T.StructField(c, T.StringType()) for c in [*LANDING_COLUMNS, "region", "batch"]]
     + [T.StructField("capture_day", T.DateType())]
 )
-LEDGER_SCHEMA = T.StructType(
-    [T.StructField("run_id", T.LongType()), T.StructField("capture_day", T.DateType()), T.StructField("batch_id", T.LongType())]
-)
-PROGRESS_SCHEMA = T.StructType(
-    [
-        T.StructField("newest", T.TimestampType()),
-        T.StructField("watermark", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
+STATUS_SCHEMA = T.StructType(
+    [T.StructField("batch", T.StringType()), T.StructField("has_rows", T.BooleanType()), T.StructField("batch_id", T.LongType())]
 )
 
 
@@ -92,60 +80,32 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def record_pages(pages: DataFrame, state: str, quarantine: str, batch_id: int) -> None:
     """Keep the micro-batch's page metadata and extracted rows; quarantine what cannot land."""
-    meta = pages.select(*META_COLUMNS, F.to_date("captured_at").alias("capture_day"))
+    batch, day = batch_name(F.col("captured_at"), F.col("region")).alias("batch"), F.to_date("captured_at").alias("capture_day")
+    parsed = with_parsed_body(pages.select(*PAGE_COLUMNS))
+    meta = parsed.select("page_path", "run_id", "page_token", "http_status", usefulness(parsed).alias("useful"), batch, day)
     _write_batch(meta, f"{state}/pages", batch_id, by=("capture_day",))
-    items = page_items(with_parsed_body(pages.select(*META_COLUMNS, "body"), PAGE_SCHEMA, "page"))
+    items = page_items(parsed)
     listed = items.where(string_id(F.col("item")).isNotNull() & F.col("item")["statistics"].isNotNull())
     values = landing_values(listed)
-    rows = listed.select(
-        "page_path",
-        "run_id",
-        *[values[c].alias(c) for c in LANDING_COLUMNS],
-        F.lower(F.col("region")).alias("region"),
-        batch_name(F.col("captured_at"), F.col("region")).alias("batch"),
-        F.to_date("captured_at").alias("capture_day"),
-    )
+    rows = listed.select("page_path", *[values[c].alias(c) for c in LANDING_COLUMNS], F.lower(F.col("region")).alias("region"), batch, day)
     _write_batch(rows, f"{state}/rows", batch_id, by=("capture_day",))
-    _write_batch(quarantined_responses(pages.select(*META_COLUMNS, "body")), quarantine, batch_id)
-
-
-def _days(df: DataFrame, since, until) -> DataFrame:
-    """Rows of capture days from the day of ``since`` to the day of ``until`` (open ends when None)."""
-    if since is not None:
-        df = df.where(F.col("capture_day") >= F.to_date(F.lit(since)))
-    if until is not None:
-        df = df.where(F.col("capture_day") <= F.to_date(F.lit(until)))
-    return df
-
-
-def land_runs(spark: SparkSession, state: str, landing: str, batch_id: int, watermark=None, since=None) -> None:
-    """Land every run not landed yet whose capture is before ``watermark`` (all runs when None).
-
-    Runs captured before ``since`` (the previous watermark) were landed by
-    earlier micro-batches, so only capture days from ``since`` to
-    ``watermark`` are read: the metadata and ledger scans are pruned to
-    those day partitions instead of the whole history.
-    """
-    meta = _days(_read(spark, f"{state}/pages", META_SCHEMA), since, watermark)
-    landed = _days(_read(spark, f"{state}/landed", LEDGER_SCHEMA), since, watermark).select("run_id")
-    runs = meta.groupBy("run_id").agg(
-        F.max("captured_at").alias("captured_at"),
-        F.max((F.col("http_status") == RATE_LIMITED).cast("int")).alias("limited"),
-    )
-    if watermark is not None:
-        runs = runs.where(F.col("captured_at") < F.lit(watermark))
-    due = runs.join(landed, "run_id", "left_anti").checkpoint()
-    kept_paths = (
-        meta.join(due.where(F.col("limited") == 0).select("run_id"), "run_id", "left_semi")
+    _write_batch(quarantined_responses(pages.select(*PAGE_COLUMNS)), quarantine, batch_id)
+
+
+def land_touched_batches(spark: SparkSession, state: str, landing: str, batch_id: int) -> None:
+    """Write the landing rows of every batch that micro-batch ``batch_id`` has a page of, and record which have any."""
+    known = _read(spark, f"{state}/pages", META_SCHEMA).where(F.col("batch_id") <= batch_id)
+    touched = stored_side(known.where(F.col("batch_id") == batch_id).select("capture_day", "batch").distinct())
+    pages = known.join(touched, ["capture_day", "batch"], "left_semi")
+    limited = pages.where(F.col("http_status") == RATE_LIMITED).select("run_id").distinct()
+    kept = (
+        pages.join(limited, "run_id", "left_anti")
         .groupBy("run_id", "page_token")
-        .agg(F.min("page_path").alias("page_path"), F.to_date(F.max("captured_at")).alias("capture_day"))
-        .select("capture_day", "page_path")
-    )
-    # The stored rows are partitioned by capture day; joining on it lets Spark
-    # prune the scan to the days of the runs being landed.
-    rows = _read(spark, f"{state}/rows", ROW_SCHEMA).join(
-        broadcast_if_small(kept_paths), ["capture_day", "page_path"], "left_semi"
+        .agg(F.min(F.struct(-F.col("useful"), "page_path", "capture_day")).alias("best"))
+        .select("best.capture_day", "best.page_path")
     )
+    # The stored rows are partitioned by capture day, so only the touched days are read.
+    rows = _read(spark, f"{state}/rows", ROW_SCHEMA).join(stored_side(kept), ["capture_day", "page_path"], "left_semi")
     (
         rows.select(*LANDING_COLUMNS, "region", "batch")
         .repartition("batch")
@@ -155,53 +115,27 @@ def land_runs(spark: SparkSession, state: str, landing: str, batch_id: int, wate
         .options(**WRITE_OPTIONS)
         .csv(landing)
     )
-    ledger = due.select("run_id", F.to_date("captured_at").alias("capture_day"))
-    _write_batch(ledger, f"{state}/landed", batch_id, by=("capture_day",))
-
+    filled = rows.select("batch", F.lit(True).alias("has_rows")).distinct()
+    status = touched.select("batch").join(filled, "batch", "left").select("batch", F.coalesce("has_rows", F.lit(False)).alias("has_rows"))
+    _write_batch(status, f"{state}/landed", batch_id)
 
-def advance_watermark(spark: SparkSession, state: str, batch_id: int, lateness_hours: float):
-    """(previous watermark, new watermark) after micro-batch ``batch_id``; the new one is recorded.
 
-    The newest fetch is carried forward in a one-row-per-batch progress
-    table, so no micro-batch rescans the history to find it.
-    """
-    progress = _read(spark, f"{state}/progress", PROGRESS_SCHEMA).where(F.col("batch_id") < batch_id)
-    before = progress.agg(F.max("newest"), F.max("watermark")).first()
-    pages = _read(spark, f"{state}/pages", META_SCHEMA).where(F.col("batch_id") == batch_id)
-    batch_newest = pages.agg(F.max("fetched_at")).first()[0]
-    newest = max([t for t in (before[0], batch_newest) if t is not None], default=None)
-    if newest is None:
-        return before[1], None
-    watermark = newest - dt.timedelta(hours=lateness_hours)
-    row = spark.createDataFrame([(newest, watermark)], "newest timestamp, watermark timestamp")
-    _write_batch(row, f"{state}/progress", batch_id)
-    return before[1], watermark
+def read_landed(spark: SparkSession, state: str, landing: str) -> DataFrame:
+    """The landing rows as of the last micro-batch, without batches that were voided after they had landed."""
+    last = _read(spark, f"{state}/landed", STATUS_SCHEMA).groupBy("batch").agg(F.max_by("has_rows", "batch_id").alias("has_rows"))
+    rows = read_landing_csv(spark, landing, partitions=("region", "batch"))
+    texts = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in LANDING_COLUMNS]
+    return rows.join(last.where(~F.col("has_rows")), "batch", "left_anti").select(*texts, "region", "batch")
 
 
 def start_extract_stream(
-    pages: DataFrame,
-    landing: str,
-    quarantine: str,
-    state: str,
-    checkpoint: str,
-    lateness_hours: float = 240.0,
-    trigger: str = "available",
+    pages: DataFrame, landing: str, quarantine: str, state: str, checkpoint: str, trigger: str = "available"
 ) -> StreamingQuery:
     """Start the extraction stream over arriving chart responses (see the module notes)."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         record_pages(batch, state, quarantine, batch_id)
-        previous, watermark = advance_watermark(spark, state, batch_id, lateness_hours)
-        if watermark is not None:
-            land_runs(spark, state, landing, batch_id, watermark, since=previous)
+        land_touched_batches(batch.sparkSession, state, landing, batch_id)
 
     writer = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return with_trigger(writer, trigger).start()
-
-
-def flush_pending_runs(spark: SparkSession, state: str, landing: str) -> None:
-    """Declare the input complete and land every run still waiting for the watermark."""
-    last = _read(spark, f"{state}/progress", PROGRESS_SCHEMA).agg(F.max("batch_id")).first()[0]
-    land_runs(spark, state, landing, (last or 0) + 1, watermark=None)
-
