@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.casts import to_whole_number
 from trendlake.operators.chart_pages import with_parsed_body
-from trendlake.operators.flatten import colliding_names, collision_flag, flatten_items, leaf_paths, merged_item_type
+from trendlake.operators.flatten import flatten_fields, has_collision, is_object, with_fields
+from trendlake.operators.joins import stored_side
 from trendlake.schemas import CATEGORY_DOC_SCHEMA
 
 DOC_META = ["doc_path", "region", "written_at"]
@@ -26,11 +27,15 @@ def _doc_items(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed, items
 
 
-def validate_category_docs(docs: DataFrame, sep: str = ".") -> DataFrame:
+def validate_category_docs(docs: DataFrame) -> DataFrame:
     """Status of every document: unreadable, no_items, collision or ok, and its item count."""
     parsed, items = _doc_items(docs)
-    collisions = colliding_names(leaf_paths(merged_item_type(items)), sep)
-    colliding_docs = items.where(collision_flag(F.col("item"), collisions)).select("doc_path").distinct()
+    fields = with_fields(stored_side(items.select("doc_path", "item")))
+    return _status(parsed, fields)
+
+
+def _status(parsed: DataFrame, fields: DataFrame) -> DataFrame:
+    colliding_docs = fields.where(has_collision()).select("doc_path").distinct()
     n_items = F.size(F.col("doc.items"))
     return (
         parsed.join(colliding_docs.withColumn("collides", F.lit(True)), "doc_path", "left")
@@ -49,19 +54,28 @@ def validate_category_docs(docs: DataFrame, sep: str = ".") -> DataFrame:
 
 def valid_category_items(docs: DataFrame) -> DataFrame:
     """Items (as variants) of the documents whose status is 'ok' (collisions judged by dot-flattening)."""
-    status = validate_category_docs(docs).where(F.col("status") == "ok").select("doc_path")
-    _, items = _doc_items(docs)
-    return items.join(status, "doc_path", "left_semi")
+    stored = stored_side(_doc_items(docs)[1])
+    colliding = with_fields(stored.select("doc_path", "item")).where(has_collision()).select("doc_path").distinct()
+    return stored.join(colliding, "doc_path", "left_anti")
 
 
-def convert_category_docs(docs: DataFrame, sep: str = ".", as_variant: bool = False) -> DataFrame:
-    """Flat table of the valid documents' items: document columns plus one per leaf path.
+def convert_documents(docs: DataFrame, sep: str = ".", as_variant: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(status of each document, flat table of the valid documents' items), from one parse of the documents.
 
-    ``sep`` only names the output columns; which documents are valid is
-    decided by dot-flattening, as documents are validated.
+    The table has the document's columns and one per field name; items that
+    aren't objects give no row. ``sep`` only names the columns: which documents
+    are valid is decided by dot-flattening, as documents are validated.
     """
-    items = valid_category_items(docs)
-    return flatten_items(items, keep=[*DOC_META, "item_index"], sep=sep, as_variant=as_variant)
+    parsed, items = _doc_items(docs)
+    fields = with_fields(stored_side(items.where(is_object(F.col("item")))), sep=sep)
+    status = stored_side(_status(parsed, fields))
+    valid = fields.join(status.where(F.col("status") == "ok").select("doc_path"), "doc_path", "left_semi")
+    return status, flatten_fields(valid, [*DOC_META, "item_index"], as_variant)
+
+
+def convert_category_docs(docs: DataFrame, sep: str = ".", as_variant: bool = False) -> DataFrame:
+    """Flat table of the valid documents' items: document columns plus one per field name."""
+    return convert_documents(docs, sep, as_variant)[1]
 
 
 def category_dimension(docs: DataFrame) -> DataFrame:

@@ -1,98 +1,85 @@
-"""Flattening of JSON documents into dot-named columns.
+"""Flattening of JSON items into dot-named columns.
 
-``items`` elements become one row each; nested objects become columns named by
-their path joined with ``sep`` (``snippet.title``); arrays stay whole; keys
-outside ``items`` are not kept. The set of columns is the union of the leaf
-paths of all items, learnt in one aggregate pass (``schema_of_variant_agg``),
-so only a schema-sized string reaches the driver.
+Each item becomes one row; nested objects become columns named by their path
+joined with ``sep`` (``snippet.title``); arrays stay whole. An item's fields are
+found in the item itself, so one item's shape never hides another's values:
+fields of equal name share a column, and if their JSON types differ the column
+holds variants. Only column names and types reach the driver.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.types import DataType
 
+#: A quoted field name, which stays as it is, or a type name where a type stands.
+TYPE_NAMES = re.compile(r"`(?:[^`]|``)*`|(?:^|(?<=: )|(?<=ARRAY<))(OBJECT(?=<)|VOID(?=[,>]|$))")
 
-def merged_item_type(items: DataFrame, column: str = "item") -> T.DataType | None:
-    """The merged type of all variant values in ``column`` as a Spark type."""
-    row = items.agg(F.schema_of_variant_agg(F.col(column)).alias("s")).first()
-    if row is None or row["s"] is None or row["s"] == "VOID":
-        return None
-    ddl = row["s"].replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
-    spark = SparkSession.getActiveSession()
-    return spark.createDataFrame([], f"x {ddl}").schema["x"].dataType
 
+def is_object(value: Column) -> Column:
+    """Whether a variant is an object."""
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 
-def leaf_paths(dtype: T.DataType | None) -> list[tuple[tuple[str, ...], T.DataType]]:
-    """(path, type) of every leaf: a non-object value, arrays included."""
-    out: list[tuple[tuple[str, ...], T.DataType]] = []
 
-    def walk(t: T.DataType, path: tuple[str, ...]) -> None:
-        if isinstance(t, T.StructType) and t.fields:
-            for f in t.fields:
-                walk(f.dataType, path + (f.name,))
-        elif path:
-            out.append((path, t))
+def _is_nested(value: Column) -> Column:
+    return is_object(value) & (F.schema_of_variant(value) != "OBJECT<>")
 
-    if dtype is not None:
-        walk(dtype, ())
-    return out
 
+def with_fields(items: DataFrame, item: str = "item", sep: str = ".") -> DataFrame:
+    """Replace the variant column ``item`` by ``fields``: (name, column, value) of each leaf, arrays and empty objects included.
 
-def json_path(path: tuple[str, ...]) -> str:
-    """A variant path that addresses keys literally, dots included."""
-    return "$" + "".join("['" + p.replace("'", "\\'") + "']" for p in path)
+    ``name`` joins the path with dots, ``column`` with ``sep``. Every pass opens
+    one level of nesting, until no item has another; pass stored items.
+    """
 
+    def opened(field: Column) -> Column:
+        inside = F.map_entries(F.try_variant_get(field["value"], "$", "map<string,variant>"))
+        joined = lambda name, by, key: F.when(name == "", key).otherwise(F.concat(name, F.lit(by), key))
+        parts = F.transform(
+            inside,
+            lambda e: F.struct(
+                joined(field["name"], ".", e["key"]).alias("name"), joined(field["column"], sep, e["key"]).alias("column"), e["value"].alias("value")
+            ),
+        )
+        return F.when(_is_nested(field["value"]), parts).otherwise(F.array(field))
 
-def leaf_value(item: Column, path: tuple[str, ...], dtype: T.DataType) -> Column:
-    target = dtype.simpleString() if not isinstance(dtype, (T.VariantType, T.NullType)) else "variant"
-    return F.try_variant_get(item, json_path(path), target)
+    whole = F.struct(F.lit("").alias("name"), F.lit("").alias("column"), F.col(item).alias("value"))
+    found = items.select("*", F.array(whole).alias("fields")).drop(item)
+    while found.where(F.exists("fields", lambda f: _is_nested(f["value"]))).limit(1).count():
+        found = found.withColumn("fields", F.flatten(F.transform("fields", opened)))
+    return found.withColumn("fields", F.filter("fields", lambda f: f["name"] != ""))
 
 
-def leaf_present(item: Column, path: tuple[str, ...]) -> Column:
-    """True when the key path exists in the item (a JSON null counts as present)."""
-    return F.try_variant_get(item, json_path(path), "variant").isNotNull()
+def has_collision() -> Column:
+    """Whether two of an item's ``fields`` have one dot-joined name."""
+    return F.size(F.array_distinct(F.transform("fields", lambda f: f["name"]))) < F.size("fields")
 
 
-def colliding_names(paths: list[tuple[tuple[str, ...], T.DataType]], sep: str = ".") -> dict[str, list[tuple[str, ...]]]:
-    """Flattened names reached by more than one distinct key path."""
-    by_name: dict[str, list[tuple[str, ...]]] = defaultdict(list)
-    for path, _ in paths:
-        by_name[sep.join(path)].append(path)
-    return {n: ps for n, ps in by_name.items() if len(ps) > 1}
+def spark_type(schema: str) -> DataType:
+    """The Spark type for a variant schema's text; a value that was always null is text."""
+    ddl = TYPE_NAMES.sub(lambda m: {"OBJECT": "STRUCT", "VOID": "STRING", None: m[0]}[m[1]], schema)
+    return T.VariantType() if "STRUCT<>" in ddl else T.DataType.fromDDL(ddl)
 
 
-def collision_flag(item: Column, collisions: dict[str, list[tuple[str, ...]]]) -> Column:
-    """True when the item holds two key paths that flatten to one name."""
-    checks = []
-    for paths in collisions.values():
-        present = [F.when(leaf_present(item, p), 1).otherwise(0) for p in paths]
-        total = present[0]
-        for p in present[1:]:
-            total = total + p
-        checks.append(total > 1)
-    if not checks:
-        return F.lit(False)
-    flag = checks[0]
-    for c in checks[1:]:
-        flag = flag | c
-    return flag
+def _value_of(column: str) -> Column:
+    return F.get(F.filter("fields", lambda f: f["column"] == column), F.lit(0))["value"]
 
 
-def flatten_items(items: DataFrame, keep: list[str], item: str = "item", sep: str = ".", as_variant: bool = False) -> DataFrame:
-    """One column per leaf path of the items' merged type, named by the joined path.
+def flatten_fields(items: DataFrame, keep: list[str], as_variant: bool = False) -> DataFrame:
+    """One column for each column name in ``fields``.
 
-    Leaves take their merged JSON type, or stay variants with ``as_variant``
-    (a stable type when outputs written at different times are read together).
-    Raises ``ValueError`` when two paths flatten to one name anywhere in the
-    input; validate documents first to exclude colliding ones.
+    Columns take the merged JSON type of their values, or stay variants with
+    ``as_variant`` (a stable type when outputs written at different times are
+    read together).
     """
-    paths = leaf_paths(merged_item_type(items, item))
-    collisions = colliding_names(paths, sep)
-    if collisions:
-        raise ValueError(f"flattened name collision: {sorted(collisions)}")
-    typed = [(p, T.VariantType() if as_variant else t) for p, t in paths]
-    return items.select(*keep, *[leaf_value(F.col(item), p, t).alias(sep.join(p)) for p, t in typed])
+    fields = items.select(F.explode("fields").alias("f")).groupBy("f.column").agg(F.schema_of_variant_agg("f.value").alias("schema"))
+    columns = []
+    for name, schema in sorted(map(tuple, fields.collect())):
+        value = _value_of(name)
+        kind = T.VariantType() if as_variant else spark_type(schema or "VOID")
+        columns.append((value if isinstance(kind, T.VariantType) else F.try_variant_get(value, "$", kind.simpleString())).alias(name))
+    return items.select(*keep, *columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendlake.operators.dimension import convert_category_docs, validate_category_docs
+from trendlake.operators.dimension import convert_documents
 from trendlake.streaming.common import with_trigger
 
 
@@ -24,9 +24,8 @@ def start_convert_stream(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        status = validate_category_docs(batch).where(F.col("status") != "ok")
-        flat = convert_category_docs(batch, sep="_", as_variant=True)
-        for df, path in [(flat, output), (status, rejects)]:
+        status, flat = convert_documents(batch, sep="_", as_variant=True)
+        for df, path in [(flat, output), (status.where(F.col("status") != "ok"), rejects)]:
             (
                 df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
                 .write.mode("overwrite")
