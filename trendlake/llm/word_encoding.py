@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words that a worker adds to its cache before those not met since the last such time are forgotten.
 CACHED_WORDS = 400_000
@@ -19,6 +20,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+#: Letters up to this one stay letters when they are normalized and, but for İ, put in lower case.
+LAST_LATIN = "\u024f"
+
+
+class ByteLetters(dict):
+    """Maps a character's number to the characters that stand for its bytes in the tokenizer's vocabulary."""
+
+    def __missing__(self, number: int) -> str:
+        self[number] = letters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(number))[0][0]
+        return letters
+
+
 class WordEncoder(dict):
     """Maps a word to its token ids, as little-endian unsigned 32-bit numbers.
 
@@ -34,24 +47,27 @@ class WordEncoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        letters = "abcdefghijklmnopqrstuvwxyz"
-        self.simple = self.whole(letters) == self.whole(letters.upper()) == self.plain(letters) and all(
+        self.letters = ByteLetters()
+        letters = "abcdefghijklmnopqrstuvwxyzàéîõüßçñœ"
+        self.simple = self.whole(letters) == self.whole(letters.title()) == self.plain(letters) and all(
             self.whole(letters + mark) == self.whole(letters) + self.whole(mark) for mark in ",."
         )
 
     def whole(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def plain(self, word: str) -> bytes:
-        """The ids of lower-case ASCII letters, which pass the tokenizer's first steps unchanged."""
-        return np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
+        """The ids of lower-case Latin letters, which pass the tokenizer's first steps unchanged."""
+        return array("I", [t.id for t in self.model.tokenize(word.translate(self.letters))]).tobytes()
 
     def encoded(self, word: str) -> bytes:
         """The ids of a new word; case and a closing mark are taken off first, as the rest may be known."""
-        if self.simple and word[:-1].isalpha() and word[-1] in ",.":
-            return self[word[:-1]] + self[word[-1]]
-        if self.simple and word.isascii() and word.isalpha():
-            return self.plain(word) if word.islower() else self[word.lower()]
+        core = word[:-1] if word[-1:] in (",", ".") else word
+        if self.simple and core.isalpha() and max(core) <= LAST_LATIN and "İ" not in core:
+            if core is not word:
+                return self[core] + self[word[-1]]
+            lower = word.lower()
+            return self.plain(word) if lower == word else self[lower]
         return self.whole(word)
 
     def __missing__(self, word: str) -> bytes:
