@@ -92,7 +92,8 @@ def late_landed_batches(landing: DataFrame, threshold_hours: float = 24.0, bucke
     An overtaking batch was captured later but landed earlier, so its capture
     lies strictly between this batch's capture and landing. That interval is
     covered by capture-time buckets, turning the range condition into an
-    equi-join on the bucket plus a filter (no cross join).
+    equi-join on the bucket plus a filter (no cross join). A batch that landed
+    before its own capture stamp is in all buckets between the two.
     """
     batches = batch_arrivals(landing).withColumn("delay_hours", hours_between(F.col("landed_at"), F.col("captured_at")))
     late = batches.where(F.col("delay_hours") > threshold_hours)
@@ -109,7 +110,7 @@ def late_landed_batches(landing: DataFrame, threshold_hours: float = 24.0, bucke
         F.col("source_file").alias("other_file"),
         F.col("captured_at").alias("other_capture"),
         F.col("landed_at").alias("other_landed"),
-        F.floor(F.unix_seconds("captured_at") / seconds).alias("bucket"),
+        F.explode(F.sequence(F.floor(F.unix_seconds(F.least("landed_at", "captured_at")) / seconds), start)).alias("bucket"),
     )
     overtakers = (
         probes.join(others, "bucket")

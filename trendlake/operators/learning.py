@@ -4,56 +4,59 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.casts import hours_between
 from trendlake.operators.entries import snapshots
+from trendlake.operators.joins import stored_side
 from trendlake.operators.tags import normalized_tags
 
 # Share of labelled videos held out for measuring accuracy: hash bucket 0 of 5.
 HOLDOUT_BUCKETS = 5
 
+# A channel or tag says as much about a category as this many words of running text.
+NAMED_WEIGHT = 20
+
 
 def held_out(video_id) -> F.Column:
     """Deterministic 20% of videos: xxhash64(video_id) mod 5 == 0."""
     return F.pmod(F.xxhash64(video_id), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
+def _words(text: F.Column, mark: str) -> F.Column:
+    """Distinct lower-case words of three letters or more, marked with where they stand."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"([\p{L}\p{N}]{3,})"), 1))
+    return F.transform(words, lambda w: F.concat(F.lit(mark), w))
+
+
 def video_documents(entries: DataFrame) -> DataFrame:
     """Per video: feature tokens from its latest batch, and its category_id.
 
     The latest batch is chosen as for the latest snapshot (greatest
-    captured_at, then region, then batch); columns are per-column maxima over
-    the video's entries in that batch. Tokens are the channel and each
-    normalized tag, kept whole: they identify a creator or topic, which is
-    what a category follows. (Loose title and description words were measured
-    to add noise rather than signal.)
+    captured_at, then region, then batch), from narrow columns; texts are then
+    taken from that batch's rows alone, as per-column maxima. Tokens are the
+    channel and each normalized tag, kept whole, and the words of the title and
+    the description.
     """
-    per_batch = entries.groupBy("video_id", "batch").agg(
-        F.max("region").alias("region"),
-        F.max("captured_at").alias("captured_at"),
-        *[F.max(c).alias(c) for c in ["title", "tags", "description", "channel_title", "category_id"]],
-    )
-    best = per_batch.groupBy("video_id").agg(
-        F.max_by(
-            F.struct("title", "tags", "description", "channel_title", "category_id"),
-            F.struct("captured_at", "region", "batch"),
-        ).alias("s")
-    )
-    channel = F.when(F.col("s.channel_title").isNotNull(), F.array(F.concat(F.lit("channel="), F.lower(F.trim("s.channel_title")))))
-    tags = F.transform(normalized_tags(F.col("s.tags")), lambda t: F.concat(F.lit("tag="), t))
-    tokens = F.concat(F.coalesce(channel, F.array().cast("array<string>")), tags)
-    return best.select("video_id", tokens.alias("tokens"), F.col("s.category_id").alias("category_id"))
+    latest = entries.groupBy("video_id").agg(F.max(F.struct("captured_at", "region", "batch")).alias("s")).select("video_id", "s.batch")
+    columns = ["title", "tags", "description", "channel_title", "category_id"]
+    best = entries.join(stored_side(latest), ["video_id", "batch"], "left_semi").groupBy("video_id").agg(*[F.max(c).alias(c) for c in columns])
+    channel = F.when(F.col("channel_title").isNotNull(), F.array(F.concat(F.lit("channel="), F.lower(F.trim("channel_title")))))
+    tags = F.transform(normalized_tags(F.col("tags")), lambda t: F.concat(F.lit("tag="), t))
+    named = F.flatten(F.array_repeat(F.concat(F.coalesce(channel, F.array().cast("array<string>")), tags), NAMED_WEIGHT))
+    tokens = F.concat(named, _words(F.col("title"), "title="), _words(F.col("description"), "text="))
+    return best.select("video_id", tokens.alias("tokens"), "category_id")
 
 
 def predict_categories(entries: DataFrame, dimension: DataFrame, num_features: int = 1 << 18) -> DataFrame:
     """Train on labelled videos outside the held-out bucket; predict held-out and unlabelled ones.
 
     Labelled videos have a category id that the category dimension knows (any
-    region). The model is multinomial naive Bayes over hashed token counts,
+    region). The model is multinomial naive Bayes over hashed token counts, each
+    weighted by how few videos have the token, so common words count little,
     trained in one distributed pass; confidence is the top class probability.
     """
     docs = video_documents(entries).cache()
@@ -66,7 +69,8 @@ def predict_categories(entries: DataFrame, dimension: DataFrame, num_features: i
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="category_label", outputCol="label", handleInvalid="skip"),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
+            HashingTF(inputCol="tokens", outputCol="counts", numFeatures=num_features),
+            IDF(inputCol="counts", outputCol="features", minDocFreq=2),
             NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.1),
         ]
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 def normalize_title(title: Column) -> Column:
     """Lower case, outer spaces trimmed, runs of white space made one space."""
-    return F.regexp_replace(F.trim(F.lower(title)), r"\s+", " ")
+    return F.trim(F.regexp_replace(F.lower(title), r"\s+", " "))
 
 
 def shingles(text: Column, width: int = 3) -> Column:

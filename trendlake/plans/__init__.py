@@ -23,6 +23,7 @@ JOBS = {
                 "category_dimension",
                 "validate_category_docs",
                 "convert_category_docs",
+                "convert_announced_documents",
                 "curate_warehouse_table",
                 "category_summary",
                 "minimum_slice_category_summary",

@@ -17,7 +17,8 @@ from trendlake.operators import cleanse as cleanse_ops
 from trendlake.operators import dimension as dim_ops
 from trendlake.operators import extract as extract_ops
 from trendlake.functions.casts import capture_time_from_batch
-from trendlake.operators.joins import join_categories, join_categories_as_of
+from trendlake.operators.joins import join_categories, join_categories_as_of, stored_side
+from trendlake.operators.notifications import decode_notifications
 from trendlake.operators.summaries import category_summary as summarize_categories
 from trendlake.operators.summaries import entries_views_likes
 from trendlake.plans.reference_sql_parts import CAPTURED_AT, CLEANSED_CTE, DIMENSION_CTE, EXTRACTED_CTE, TYPED_LANDING
@@ -273,6 +274,43 @@ FROM with_items"""
 # ------------------------------------------------------------------ convert (category documents)
 
 
+RESPONSES_BUCKET, DOCUMENTS_BUCKET = "chart-responses-raw-dev", "chart-dimensions-raw-dev"
+
+
+def convert_announced(events: DataFrame, stored: DataFrame, table: str, path: str, mode: str = "append") -> DataFrame:
+    """Convert every stored object that notifications announce and say what became of each.
+
+    ``stored`` has bucket, key and body. Objects are converted once, however
+    often they are announced; the items of valid ones go to the catalog table
+    ``table`` in one of the table's write modes, with a column per field.
+    Returns bucket, key, status ('missing', 'unreadable', 'no_items',
+    'collision' or 'ok') and the rows that the object has in the table.
+    """
+    announced = decode_notifications(events).select("bucket", "key").where(F.col("bucket").isin(RESPONSES_BUCKET, DOCUMENTS_BUCKET))
+    announced = stored_side(announced.where(F.col("key").isNotNull()).distinct())
+    uri = F.concat_ws("/", "bucket", "key").alias("doc_path")
+    found = stored.join(announced, ["bucket", "key"], "left_semi")
+    docs = found.select(uri, F.col("bucket").alias("region"), F.lit(None).cast("timestamp").alias("written_at"), "body")
+    status, flat = dim_ops.convert_documents(docs)
+    items = flat.drop("region", "written_at").withColumnRenamed("doc_path", "object").withColumnRenamed("item_index", "object_item")
+    written = write_catalog_table(items, table, path, mode).groupBy("object").agg(F.count(F.lit(1)).alias("table_rows"))
+    return (
+        announced.withColumn("object", F.concat_ws("/", "bucket", "key"))
+        .join(status.select(F.col("doc_path").alias("object"), "status"), "object", "left")
+        .join(written, "object", "left")
+        .select("bucket", "key", F.coalesce("status", F.lit("missing")).alias("status"), F.coalesce("table_rows", F.lit(0)).alias("table_rows"))
+    )
+
+
+def convert_announced_documents(spark: SparkSession, tables_dir: str, mode: str = "append") -> DataFrame:
+    """Announced chart responses and category documents, flattened into a catalog table; one row per object."""
+    tables = Tables(spark, tables_dir)
+    pages = tables.chart_pages.select(F.lit(RESPONSES_BUCKET).alias("bucket"), F.col("page_path").alias("key"), "body")
+    docs = tables.category_docs.select(F.lit(DOCUMENTS_BUCKET).alias("bucket"), F.col("doc_path").alias("key"), "body")
+    name = uuid.uuid4().hex[:12]
+    return convert_announced(tables.arrival_events, pages.unionByName(docs), f"announced_{name}", work_dir(spark, "announced"), mode)
+
+
 def run_convert(docs: DataFrame, table: str, path: str, mode: str = "append") -> DataFrame:
     """Validate category documents, flatten the valid ones and write them to a catalog table.
 
