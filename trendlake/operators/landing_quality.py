@@ -143,31 +143,3 @@ def landing_partition_inventory(landing: DataFrame) -> DataFrame:
         F.min(captured).alias("first_capture"),
         F.max(captured).alias("last_capture"),
     )
-
-
-# The batch file name inside a landed path: <yyMMddHHmmss>_<REGION>_videos.csv.
-BATCH_FILE = r"([0-9]{12}_[A-Za-z]+_videos\.csv)"
-
-
-def inventory_from_landed_files(landed: DataFrame) -> DataFrame:
-    """Per region of a landed-CSV table: batch files, rows, landing and capture range.
-
-    ``landed`` is the catalog table over the landing location (partitioned by
-    region). A batch is a landed file; its landing time is the file's
-    modification time and its capture time the stamp in its name, so the
-    inventory needs no column beyond the partition.
-    """
-    files = landed.select(
-        "region",
-        F.regexp_extract(F.col("_metadata.file_path"), BATCH_FILE, 1).alias("batch"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    )
-    captured = capture_time_from_batch(F.col("batch"))
-    return files.groupBy("region").agg(
-        F.countDistinct("batch").alias("batches"),
-        F.count(F.lit(1)).alias("rows"),
-        F.min("landed_at").alias("first_landed"),
-        F.max("landed_at").alias("last_landed"),
-        F.min(captured).alias("first_capture"),
-        F.max(captured).alias("last_capture"),
-    )
