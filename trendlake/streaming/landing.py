@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trendlake.functions.casts import capture_time_from_batch
 from trendlake.operators.cleanse import cleanse
 from trendlake.operators.entries import SNAPSHOT_VALUES, cast_landing_values
 from trendlake.operators.joins import join_categories
 from trendlake.schemas import DEFAULT_CLEANSED_REGIONS
-from trendlake.sinks.changelog import write_changes
+from trendlake.sinks.changelog import read_current, write_changes
 from trendlake.streaming.common import with_trigger
 
 HOUR_US = 3_600_000_000
@@ -41,37 +39,16 @@ def start_cleanse_stream(
 
 # ---------------------------------------------------------------- daily entries
 
+DAILY_KEYS = ["region", "day", "video_id"]
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("region", T.StringType()),
         T.StructField("day", T.DateType()),
+        T.StructField("video_id", T.StringType()),
         T.StructField("entries", T.LongType()),
-        T.StructField("videos", T.LongType()),
         T.StructField("late_entries", T.LongType()),
     ]
 )
-_DAILY_STATE = T.StructType(
-    [T.StructField("entries", T.LongType()), T.StructField("late", T.LongType()), T.StructField("videos", T.ArrayType(T.StringType()))]
-)
-
-
-def _daily_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    region, day = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    entries, late, videos = (0, 0, set())
-    if state.exists:
-        entries, late, seen = state.get
-        videos = set(seen)
-    for pdf in batches:
-        entries += len(pdf)
-        late += int(pdf["is_late"].sum())
-        videos.update(pdf["video_id"].dropna().tolist())
-    state.update((entries, late, sorted(videos)))
-    day_end_ms = int(pd.Timestamp(day).tz_localize("UTC").timestamp() * 1000) + 86_400_000
-    state.setTimeoutTimestamp(day_end_ms)
-    yield pd.DataFrame({"region": [region], "day": [day], "entries": [entries], "videos": [len(videos)], "late_entries": [late]})
 
 
 def start_daily_entries(
@@ -82,24 +59,22 @@ def start_daily_entries(
     late_after_hours: float = 24.0,
     trigger: str = "available",
 ) -> StreamingQuery:
-    """Entries, distinct videos and late entries per region and UTC capture day.
+    """Count entries and late entries per region, UTC capture day and video as batches land.
 
     Event time is the capture time from the batch name; rows up to ``lateness``
-    behind the newest capture are still counted, and a day's state is dropped
-    once the watermark passes it. Changed day rows are logged per micro-batch
-    (see :mod:`trendlake.sinks.changelog`).
+    behind the newest capture are still counted, and a day's counts leave the
+    state once the watermark passes it. Counting by video spreads a region's day
+    over many small states. Changed counts are logged per micro-batch (see
+    :mod:`trendlake.sinks.changelog`); :func:`read_daily_entries` sums them up.
     """
     captured = capture_time_from_batch(F.col("source_file"))
-    rows = landing.select(
-        "region",
-        "video_id",
-        captured.alias("captured_at"),
-        ((F.unix_micros("landed_at") - F.unix_micros(captured)) > F.lit(late_after_hours * HOUR_US)).alias("is_late"),
-    ).withColumn("day", F.to_date("captured_at"))
+    late = (F.unix_micros("landed_at") - F.unix_micros(captured)) > F.lit(late_after_hours * HOUR_US)
     counted = (
-        rows.withWatermark("captured_at", lateness)
-        .groupBy("region", "day")
-        .applyInPandasWithState(_daily_counts, DAILY_SCHEMA, _DAILY_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+        landing.select("region", "video_id", captured.alias("captured_at"), late.alias("is_late"))
+        .withWatermark("captured_at", lateness)
+        .groupBy("region", F.window("captured_at", "1 day").alias("day"), "video_id")
+        .agg(F.count(F.lit(1)).alias("entries"), F.count_if("is_late").alias("late_entries"))
+        .withColumn("day", F.to_date("day.start"))
     )
     writer = counted.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, batch_id: write_changes(df, output, batch_id)
@@ -107,6 +82,14 @@ def start_daily_entries(
     return with_trigger(writer, trigger).start()
 
 
+def read_daily_entries(spark: SparkSession, output: str) -> DataFrame:
+    """Entries, distinct videos and late entries per region and UTC capture day, as counted so far."""
+    counts = read_current(spark, output, DAILY_KEYS, DAILY_SCHEMA)
+    return counts.groupBy("region", "day").agg(
+        F.sum("entries").alias("entries"), F.count("video_id").alias("videos"), F.sum("late_entries").alias("late_entries")
+    )
+
+
 # ---------------------------------------------------------------- category totals
 
 TOTALS_SCHEMA = T.StructType(
@@ -155,49 +138,21 @@ SNAPSHOT_SCHEMA = T.StructType(
         T.StructField("comment_count", T.LongType()),
     ]
 )
-_SNAPSHOT_STATE = T.StructType([f for f in SNAPSHOT_SCHEMA.fields if f.name != "video_id"])
-_STATE_COLUMNS = _SNAPSHOT_STATE.fieldNames()
-
-
-def _latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a micro-batch's entries of one video into its stored best snapshot."""
-    (video_id,) = key
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        rows = pd.concat([pd.DataFrame([dict(zip(_STATE_COLUMNS, state.get))]), rows], ignore_index=True)
-    keys = ["captured_at", "region", "batch"]
-    rows = rows.astype({"title": "string", "channel_title": "string", "region": "string", "batch": "string"})
-    per_batch = rows.groupby(keys, dropna=False, sort=False)[SNAPSHOT_VALUES].max().reset_index()
-    ordered = per_batch.assign(_t=per_batch["captured_at"].fillna(pd.Timestamp.min)).sort_values(
-        ["_t", "region", "batch"], na_position="first", kind="stable"
-    )
-    best = ordered.iloc[-1]
-    current = {c: (None if pd.isna(best[c]) else best[c]) for c in _STATE_COLUMNS}
-    previous = dict(zip(_STATE_COLUMNS, state.get)) if state.exists else None
-    state.update(tuple(current[c] for c in _STATE_COLUMNS))
-    if previous is None or any(_differs(previous[c], current[c]) for c in _STATE_COLUMNS):
-        yield pd.DataFrame([{"video_id": video_id, **current}], columns=SNAPSHOT_SCHEMA.fieldNames())
-
-
-def _differs(a, b) -> bool:
-    if a is None or (not isinstance(a, str) and pd.isna(a)):
-        return not (b is None or (not isinstance(b, str) and pd.isna(b)))
-    return a != b
 
 
 def start_latest_snapshot(landing: DataFrame, output: str, checkpoint: str, trigger: str = "available") -> StreamingQuery:
     """Each video's latest snapshot kept in keyed state and upserted per micro-batch.
 
-    State holds one row per video: the best (captured_at, region, batch) seen
-    and that batch's per-column maxima. A late-landing batch with an older
-    capture never replaces a newer one; entries of the current batch arriving
-    later are folded in.
+    The greatest (captured_at, region, batch, value) of each column gives that
+    column's greatest value within the latest batch, whatever order batches land
+    in: a late batch with an older capture never replaces a newer one, and
+    entries of the current batch that arrive later are folded in.
     """
-    entries = cast_landing_values(landing).select("video_id", *_STATE_COLUMNS)
-    latest = entries.groupBy("video_id").applyInPandasWithState(
-        _latest, SNAPSHOT_SCHEMA, _SNAPSHOT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+    place = ["captured_at", "region", "batch"]
+    greatest = [F.max(F.struct(*place, c)).alias(c) for c in SNAPSHOT_VALUES]
+    latest = cast_landing_values(landing).groupBy("video_id").agg(F.max(F.struct(*place)).alias("place"), *greatest)
+    rows = latest.select("video_id", *[F.col(f"place.{c}").alias(c) for c in place], *[F.col(f"{c}.{c}").alias(c) for c in SNAPSHOT_VALUES])
+    writer = rows.select(*SNAPSHOT_SCHEMA.fieldNames()).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, batch_id: write_changes(df, output, batch_id)
     )
     return with_trigger(writer, trigger).start()
