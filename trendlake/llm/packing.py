@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlake.llm.text_batches import as_texts, slices
+from trendlake.llm.text_batches import as_texts, in_small_batches, slices
 from trendlake.llm.word_encoding import WORD_TOKENIZER, read_definition, tokenizer_file, word_encoder
 from trendlake.session import work_dir
 
@@ -115,7 +115,7 @@ def tokenize_queues(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str, t
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(read_definition(tokenizer))
     end = np.array([end_id], "<u4").tobytes()
-    narrow = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), F.col(text).alias("text"))
+    narrow = in_small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), F.col(text).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, held = word_encoder(definition.value), TaskContext.get().partitionId(), {}

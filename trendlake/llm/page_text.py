@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm.text_batches import as_texts, slices
+from trendlake.llm.text_batches import as_texts, in_small_batches, slices
 from trendlake.session import work_dir
 
 #: A comment, a tag with its name and attributes, or a declaration; the last one may be cut off by the page's end.
@@ -194,7 +194,7 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     """
     spark = pages.sparkSession
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), HOST, 1))
-    rows = pages.select(F.col(page_id).alias("page"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
+    rows = in_small_batches(pages).select(F.col(page_id).alias("page"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
     path = work_dir(spark, "page-templates")
     deduce_templates(rows.where(F.length("html") > 0)).write.parquet(path)
     # One short row per host, stored so that Spark sees its size: it is sent to all workers unless it is large.

@@ -47,6 +47,17 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
         yield batch.slice(first, last - first)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, to be handed to Python a few MB at a time: texts differ so much in length that a number of rows bounds nothing.
+
+    Lowers the session's limit of bytes for a batch, if it is higher.
+    """
+    spark, name = docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name)) > 2 * SLICE_BYTES:
+        spark.conf.set(name, f"{2 * SLICE_BYTES}b")
+    return docs
+
+
 def add_columns(
     docs: DataFrame,
     text: str,
@@ -62,7 +73,7 @@ def add_columns(
     """
     new = {f.name.lower() for f in fields}
     kept = [c for c in keep if c.lower() not in new]
-    needed = docs.select(*dict.fromkeys([*kept, text, *reads]))
+    needed = in_small_batches(docs).select(*dict.fromkeys([*kept, text, *reads]))
     schema = T.StructType([*(needed.schema[c] for c in kept), *fields])
     names = schema.fieldNames()
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.llm import elias_fano
-from trendlake.llm.text_batches import as_texts, slices
+from trendlake.llm.text_batches import as_texts, in_small_batches, slices
 from trendlake.llm.word_encoding import WORD_TOKENIZER, read_definition, tokenizer_file, word_encoder
 from trendlake.session import work_dir
 
@@ -101,7 +101,7 @@ def write_token_files(
         yield pa.RecordBatch.from_pydict(row, pa.schema([("shard", pa.int64()), ("path", pa.string()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
 
     ordered = (
-        docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+        in_small_batches(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
         .repartitionByRange(F.col("doc_id").asc_nulls_first())
         .sortWithinPartitions(F.col("doc_id").asc_nulls_first())
     )
