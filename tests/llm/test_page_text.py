@@ -45,3 +45,16 @@ def test_odd_pages(spark):
     assert got[1] == got[2] == "" and got[3] == "just text" and got[4] == "cut off" and got[5] == ("word " * 100_000).strip()
     assert "more" in got[6]
     assert extract_main_text(found.limit(0).selectExpr("page_id", "url", "text AS html")).count() == 0
+
+
+def test_articles_in_sections_named_like_other_parts(spark):
+    article = "<article><h1>Title</h1><p>Some running text.</p></article>"
+    for opening, closing in (('<div class="page has-sidebar">', "</div>"), ("<form>", "</form>"), ('<div id="nav-open"><div class="header-fixed">', "</div></div>")):
+        assert main_text(f"<body>{opening}{article}<aside>More</aside>{closing}<footer>End</footer>", None) == "Title\nSome running text."
+        plain = f'<body>{opening}<div class="text"><p>Some running text.</p></div><div class="sidebar">More</div>{closing}'
+        assert main_text(plain, None) == "Some running text."
+    comments = f'<body>{article}<div id="comments"><article><p>{"A long comment. " * 20}</p></article></div>'
+    assert main_text(comments.replace("<article><p>", "<div><p>"), None) == "Title\nSome running text."
+    rows = [(n, f"https://a.example/{n}", f'<form class="with-menu">{page(f"<p>Some running text {n}</p>", n)}</form>') for n in range(5)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {x.page_id: x.text for x in found} == {n: f"Some running text {n}" for n in range(5)}

@@ -51,6 +51,11 @@ APART_NAMES = re.compile(
 #: Such sections outside of the article only; inside, they hold its title.
 APART_OUTSIDE = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?=$|[\s_-])")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+ARTICLE = re.compile(r"/(?:article|main)(?:[./]|$)")
+#: Sections that never stand around an article without an article or main element.
+NEVER_AROUND = re.compile(r"/(?:nav|footer|aside|dialog|menu)(?:[./]|$)")
+#: The part of a page's running text from which a section must hold the article, whatever its name.
+NEARLY_ALL = 0.75
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
@@ -63,77 +68,113 @@ def section(tag: str, attributes: str) -> tuple[str, bool, bool]:
     return label, apart, apart or tag == "header" or bool(APART_OUTSIDE.search(names)) and tag not in ("html", "body", "article", "main")
 
 
-def blocks(html: str) -> Iterator[tuple[str, str | None, int]]:
-    """A page's sections and blocks of text in order: (place, None, 0) as a section begins, (place, text, length outside of links) for text.
+class Page:
+    """A page's sections and its blocks of text, in order.
 
-    Text in sections apart from articles is left out.
+    ``texts`` holds (section, text, length outside of links). Of each section, ``places``
+    has the place, ``parents`` the section around it and ``apart`` whether its name sets it apart from articles.
     """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
-    parts: list[str] = []
-    at, linked, in_link = 0, 0, False
-    end = len(html)
-
-    def flush() -> Iterator[tuple[str, str, int]]:
-        nonlocal linked
-        text = " ".join("".join(parts).split())
-        if text and not stack[-1][2]:
-            yield stack[-1][1], text, max(0, len(text) - linked)
-        parts.clear()
-        linked = 0
-
-    while at < end:
-        found = MARKUP.search(html, at)
-        piece = html[at : found.start() if found else end]
-        if piece:
-            text = unescape(piece)
-            parts.append(text)
-            linked += len(text) * in_link
-        if not found:
-            break
-        at = max(found.end(), found.start() + 1)
-        closing, tag, attributes = found.groups()
-        if not tag:
-            continue
-        tag = tag.lower()
-        if tag == "a":
-            in_link = not closing
-        elif tag == "br":
-            parts.append(" ")
-        elif tag in UNSEEN and not closing:
-            close = re.compile(f"</{re.escape(tag)}", re.IGNORECASE).search(html, at)
-            at = close.start() if close else end
-        elif tag in BLOCKS:
-            yield from flush()
-            if tag not in SECTIONS:
+
+    def __init__(self, html: str) -> None:
+        self.places, self.parents, self.apart, self.articles = [""], [0], [False], []
+        self.texts: list[tuple[int, str, int]] = []
+        stack: list[tuple[str, int]] = [("", 0)]
+        parts: list[str] = []
+        at, linked, in_link = 0, 0, False
+        end = len(html)
+
+        def flush() -> None:
+            nonlocal linked
+            text = " ".join("".join(parts).split())
+            if text:
+                self.texts.append((stack[-1][1], text, max(0, len(text) - linked)))
+            parts.clear()
+            linked = 0
+
+        while at < end:
+            found = MARKUP.search(html, at)
+            piece = html[at : found.start() if found else end]
+            if piece:
+                text = unescape(piece)
+                parts.append(text)
+                linked += len(text) * in_link
+            if not found:
+                break
+            at = max(found.end(), found.start() + 1)
+            closing, tag, attributes = found.groups()
+            if not tag:
                 continue
-            if closing:
-                opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-                if opened:
-                    del stack[opened:]
-            else:
-                label, apart, outside = section(tag, attributes)
-                _, place, hidden = stack[-1]
-                place = f"{place}/{label}"
-                inside = "/article" in place or "/main" in place
-                stack.append((tag, place, hidden or (apart if inside else outside)))
-                yield place, None, 0
-    yield from flush()
+            tag = tag.lower()
+            if tag == "a":
+                in_link = not closing
+            elif tag == "br":
+                parts.append(" ")
+            elif tag in UNSEEN and not closing:
+                close = re.compile(f"</{re.escape(tag)}", re.IGNORECASE).search(html, at)
+                at = close.start() if close else end
+            elif tag in BLOCKS:
+                flush()
+                if tag not in SECTIONS:
+                    continue
+                if closing:
+                    opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+                    if opened:
+                        del stack[opened:]
+                else:
+                    self.open(tag, attributes, stack[-1][1])
+                    stack.append((tag, len(self.places) - 1))
+        flush()
+
+    def open(self, tag: str, attributes: str, parent: int) -> None:
+        label, apart, outside = section(tag, attributes)
+        inside = ARTICLE.search(self.places[parent])
+        if tag in ("article", "main") and not inside:
+            self.articles.append(len(self.places))
+        self.places.append(f"{self.places[parent]}/{label}")
+        self.parents.append(parent)
+        self.apart.append(apart if inside else outside)
+
+    def around(self, section: int) -> Iterator[int]:
+        """The section and all sections around it, without the page itself."""
+        while section:
+            yield section
+            section = self.parents[section]
+
+    def shown(self, slot: str | None = None) -> list[bool]:
+        """Whether each section may hold parts of an article.
+
+        A section set apart by its name hides what is in it, unless the article is in there: the host's ``slot``, the
+        longest article or main element or, if no such element stands outside of sections set apart, nearly all running text.
+        """
+        if not any(self.apart):
+            return [True] * len(self.places)
+        held = [0] * len(self.places)
+        for i, _, length in self.texts:
+            held[i] += length
+        for i in range(len(held) - 1, 0, -1):
+            held[self.parents[i]] += held[i]
+        longest = max(self.articles, key=held.__getitem__, default=0)
+        holds = set(self.around(longest)) if held[longest] else set()
+        if not holds or any(self.apart[i] for i in holds):
+            inside = lambda i: ARTICLE.search(self.places[i])
+            holds |= {i for i, n in enumerate(held) if n > NEARLY_ALL * held[0] and not inside(i) and not NEVER_AROUND.search(self.places[i])}
+        shown = [True]
+        for i in range(1, len(held)):
+            open_ = not self.apart[i] or i in holds or slot is not None and f"{slot}/".startswith(f"{self.places[i]}/")
+            shown.append(shown[self.parents[i]] and open_)
+        return shown
 
 
 def places(html: str) -> tuple[Counter, Counter]:
     """How often each place occurs in a page and how much running text it holds, in itself and in the places inside."""
-    seen, held = Counter({"": 1}), Counter()
-    for place, text, length in blocks(html):
-        if text is None:
-            seen[place] += 1
-        elif length:
-            held[place] += length
-    total = Counter()
-    for place, length in held.items():
-        steps = place.split("/")
-        for i in range(1, len(steps) + 1):
-            total["/".join(steps[:i])] += length
-    return seen, total
+    page, total = Page(html), Counter()
+    shown = page.shown()
+    for i, _, length in page.texts:
+        if length and shown[i]:
+            steps = page.places[i].split("/")
+            for n in range(1, len(steps) + 1):
+                total["/".join(steps[:n])] += length
+    return Counter(page.places), total
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
@@ -176,12 +217,11 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str, slot: str | None) -> str:
     """The text blocks in ``slot``, one a line; for a page without it, those in its article or main element, or else in the page."""
-    found = [(place, text) for place, text, _ in blocks(html) if text is not None]
-    inside = lambda p: [text for place, text in found if place == p or place.startswith(p + "/")]
-    text = inside(slot) if slot else []
-    if not text:
-        text = [text for place, text in found if re.search(r"/(article|main)(?:[./]|$)", place)] or [text for _, text in found]
-    return "\n".join(text)
+    page = Page(html)
+    shown = page.shown(slot)
+    found = [(page.places[i], text) for i, text, _ in page.texts if shown[i]]
+    inside = [x for x in found if f"{x[0]}/".startswith(f"{slot}/")] if slot is not None else []
+    return "\n".join(text for _, text in inside or [x for x in found if ARTICLE.search(x[0])] or found)
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
