@@ -58,3 +58,14 @@ def test_articles_in_sections_named_like_other_parts(spark):
     rows = [(n, f"https://a.example/{n}", f'<form class="with-menu">{page(f"<p>Some running text {n}</p>", n)}</form>') for n in range(5)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {x.page_id: x.text for x in found} == {n: f"Some running text {n}" for n in range(5)}
+
+
+def test_template_texts_among_the_paragraphs(spark):
+    notice, offer = "<p>Read this in our app.</p>", "<div class='box'>Now at half price</div>"
+    parts = lambda n: "".join(f"<section><h2>Part</h2><p>Text {n} {i} of the article itself</p></section>" for i in range(n % 3 + 1))
+    rows = [(n, f"https://a.example/{n}", page(f"<p>Article {n}</p>{notice}{parts(n)}{offer}{notice}", n)) for n in range(8)]
+    # Copies of one article share all of their text, which isn't a template's.
+    rows += [(n, f"https://b.example/{n}", page(f"<p>The only article</p>{notice}")) for n in range(10, 15)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()
+    want = {n: "\n".join([f"Article {n}", *(f"Text {n} {i} of the article itself" for i in range(n % 3 + 1))]) for n in range(8)}
+    assert {x.page_id: x.text for x in found} == want | {n: "The only article\nRead this in our app." for n in range(10, 15)}

@@ -1,25 +1,27 @@
 """Extract the main text of web pages by deducing the template that pages of one host share.
 
-An element's place in a page is its path of sections. Across a host's pages,
-places with the same number of occurrences in every page form an equivalence
-class; the class of places that occur exactly once in each page is the host's
-template, and what its elements hold are the slots. Classes of repeated places
-(paragraphs, list entries) are nested in those slots. The slot with the article
-is the one that most of the running text falls into; each page's text is then
-read from it, without the menus, adverts or comments inside.
-
-Occurrence vectors aren't collected: pages add a hash of (page, occurrences) to
-a sum per host and place, and equal vectors have equal sums. So a host may have
-any number of pages.
+A section's place in a page is its path of sections; a text's is the section
+around it. Across a host's pages, what occurs equally often in every page forms
+an equivalence class. The class of places that occur exactly once in each page is
+the host's template, and what its sections hold are the slots. The slot with the
+article is the one that most of the running text falls into. Classes are nested
+in it: a text that occurs in every section of its place, on every page, belongs to
+the template too, such as a notice among the paragraphs. Each page's text is read
+from the slot without these texts and without the menus, adverts or comments inside.
+
+Occurrence vectors aren't collected, as sums tell which ones are equal: a text is
+counted once at most for each section of its place, so equal sums mean equal
+vectors. So a host may have any number of pages.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from html import unescape
+from itertools import repeat
 
 import pyarrow as pa
 import xxhash
@@ -54,8 +56,10 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 ARTICLE = re.compile(r"/(?:article|main)(?:[./]|$)")
 #: Sections that never stand around an article without an article or main element.
 NEVER_AROUND = re.compile(r"/(?:nav|footer|aside|dialog|menu)(?:[./]|$)")
-#: The part of a page's running text from which a section must hold the article, whatever its name.
+#: The part of a page's running text from which a section must hold the article, whatever its name, or shared texts must be the article's own.
 NEARLY_ALL = 0.75
+#: A text belongs to the template if it is on so many pages at least, and on this part of all: some pages are cut off.
+LEAST_PAGES, EVERY = 3, 0.9
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
@@ -164,64 +168,91 @@ class Page:
             shown.append(shown[self.parents[i]] and open_)
         return shown
 
-
-def places(html: str) -> tuple[Counter, Counter]:
-    """How often each place occurs in a page and how much running text it holds, in itself and in the places inside."""
-    page, total = Page(html), Counter()
-    shown = page.shown()
-    for i, _, length in page.texts:
-        if length and shown[i]:
-            steps = page.places[i].split("/")
-            for n in range(1, len(steps) + 1):
-                total["/".join(steps[:n])] += length
-    return Counter(page.places), total
+    def tokens(self) -> Iterator[int]:
+        """A number for each text, the same for the same words in the same place; repeats within a section are told apart."""
+        seen = Counter()
+        for i, text, _ in self.texts:
+            seen[i, text] += 1
+            yield (xxhash.xxh64_intdigest(f"{self.places[i]}\n{seen[i, text]}\n{text}") >> 1) or 1
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """(host, slot): for each host of ``pages`` (host, page, html), the place in its template that holds the article."""
+    """(host, slot, fixed): for each host of ``pages`` (host, html), the place in its template that holds the article, and the template's texts in it."""
+    spark = pages.sparkSession
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0])
+            # Pages with it, occurrences, running text. Token 0 is the section itself.
+            sums: dict[tuple[str, str, int], list[int]] = defaultdict(lambda: [0, 0, 0])
             for part in slices(batch, "html"):
-                for host, page, html in zip(part.column("host").to_pylist(), part.column("page").to_pylist(), as_texts(part.column("html"))):
-                    seen, held = places(html)
-                    for place, n in seen.items():
-                        entry = sums[host, place]
-                        entry[0] ^= xxhash.xxh64_intdigest(f"{page}:{n}") >> 1
-                        entry[1] += held[place]
-            hosts, names = zip(*sums) if sums else ((), ())
-            columns = [list(x) for x in zip(*sums.values())] or [[], []]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(names, pa.string()), *(pa.array(c, pa.int64()) for c in columns)],
-                ["host", "place", "vector", "held"],
-            )
-
-    found = pages.select("host", "page", "html").mapInArrow(summarize, "host string, place string, vector long, held long")
-    vectors = found.groupBy("host", "place").agg(F.bit_xor("vector").alias("vector"), F.sum("held").alias("held"))
-    # The place "" is the page itself: what has its vector occurs exactly once in every page.
-    classes = vectors.groupBy("host", "vector").agg(
-        F.max(F.col("place") == "").alias("template"),
-        F.max("held").alias("all"),
-        F.collect_list(F.struct("place", "held")).alias("slots"),
+                for host, html in zip(part.column("host").to_pylist(), as_texts(part.column("html"))):
+                    page = Page(html)
+                    shown = page.shown()
+                    for place, n in Counter(page.places).items():
+                        entry = sums[host, place, 0]
+                        entry[0] += 1
+                        entry[1] += n
+                    found = Counter()
+                    for (i, _, length), token in zip(page.texts, page.tokens()):
+                        length *= shown[i]
+                        found[page.places[i], token] += 1
+                        sums[host, page.places[i], token][2] += length
+                        if length:
+                            steps = page.places[i].split("/")
+                            for n in range(1, len(steps) + 1):
+                                sums[host, "/".join(steps[:n]), 0][2] += length
+                    for (place, token), n in found.items():
+                        entry = sums[host, place, token]
+                        entry[0] += 1
+                        entry[1] += n
+            keys = [list(x) for x in zip(*sums)] or [[], [], []]
+            values = [list(x) for x in zip(*sums.values())] or [[], [], []]
+            kinds = [pa.string(), pa.string(), *[pa.int64()] * 4]
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip([*keys, *values], kinds)], ["host", "place", "token", "pages", "n", "held"])
+
+    found = pages.select("host", "html").mapInArrow(summarize, "host string, place string, token long, pages long, n long, held long")
+    path = work_dir(spark, "page-tokens")
+    sums = found.groupBy("host", "place", "token").agg(*(F.sum(c).alias(c) for c in ("pages", "n", "held")))
+    sums.where((F.col("token") == 0) | (F.col("pages") >= LEAST_PAGES)).write.parquet(path)
+    sums = spark.read.parquet(path)
+    places, texts = sums.where("token = 0").drop("token"), sums.where("token <> 0")
+
+    # The place "" is the page itself. What is on as many pages, and as often, occurs exactly once in every page.
+    template = places.where("pages = n").groupBy("host", "pages").agg(
+        F.max(F.col("place") == "").alias("template"), F.max("held").alias("all"), F.collect_list(F.struct("place", "held")).alias("slots")
     )
-    slots = classes.where("template").select("host", "all", F.explode("slots").alias("slot")).select("host", "all", "slot.*")
+    slots = template.where("template").select("host", "pages", "all", F.explode("slots").alias("slot")).select("host", "pages", "all", "slot.*")
     whole = F.col("place").rlike(r"/(article|main)(\.[^/]*)?$")
     depth = F.size(F.split("place", "/"))
-    return (
+    best = (
         slots.where((F.col("held") > 0) & (F.col("held") * 2 > F.col("all")))
         .groupBy("host")
-        .agg(F.max_by("place", F.struct(whole, F.when(whole, -depth).otherwise(depth), "place")).alias("slot"))
+        .agg(F.max_by(F.struct("place", "held", "pages"), F.struct(whole, F.when(whole, -depth).otherwise(depth), "place")).alias("best"))
+        .select("host", F.col("best.place").alias("slot"), F.col("best.held").alias("slot_held"), F.col("best.pages").alias("slot_pages"))
+    )
+    sections = places.select("host", "place", F.col("n").alias("sections"))
+    fixed = (
+        texts.join(sections, ["host", "place"])
+        .where(F.col("n") >= F.col("sections") * EVERY)
+        .join(best, "host")
+        .where((F.col("pages") >= F.col("slot_pages") * EVERY) & F.concat("place", F.lit("/")).startswith(F.concat("slot", F.lit("/"))))
+        .groupBy("host")
+        .agg(F.collect_list("token").alias("fixed"), F.sum("held").alias("fixed_held"))
     )
+    # Pages that share nearly all of their text are versions of one article.
+    few = F.col("fixed_held") < F.col("slot_held") * NEARLY_ALL
+    return best.join(fixed, "host", "left").select("host", "slot", F.when(few, F.col("fixed")).alias("fixed"))
 
 
-def main_text(html: str, slot: str | None) -> str:
-    """The text blocks in ``slot``, one a line; for a page without it, those in its article or main element, or else in the page."""
+def main_text(html: str, slot: str | None, fixed: Collection[int] = ()) -> str:
+    """The text blocks in ``slot``, one a line, without the template's ``fixed`` texts; for a page without it, those in its article or main element, or else in the page."""
     page = Page(html)
     shown = page.shown(slot)
-    found = [(page.places[i], text) for i, text, _ in page.texts if shown[i]]
+    tokens = page.tokens() if fixed else repeat(0)
+    found = [(page.places[i], text, token in fixed) for (i, text, _), token in zip(page.texts, tokens) if shown[i]]
     inside = [x for x in found if f"{x[0]}/".startswith(f"{slot}/")] if slot is not None else []
-    return "\n".join(text for _, text in inside or [x for x in found if ARTICLE.search(x[0])] or found)
+    inside = inside or [x for x in found if ARTICLE.search(x[0])] or found
+    return "\n".join(text for _, text, of_template in inside if not of_template)
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -243,11 +274,12 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "html"):
-                texts = [main_text(h, s) for h, s in zip(as_texts(part.column("html")), part.column("slot").to_pylist())]
+                template = zip(part.column("slot").to_pylist(), part.column("fixed").to_pylist())
+                texts = [main_text(h, slot, frozenset(fixed or ())) for h, (slot, fixed) in zip(as_texts(part.column("html")), template)]
                 yield pa.RecordBatch.from_arrays([part.column("page"), part.column("url"), pa.array(texts, pa.string())], ["page", "url", "text"])
 
     kind = rows.schema["page"].dataType.simpleString()
-    read = rows.join(templates, "host", "left").select("page", "url", "html", "slot").mapInArrow(extract, f"page {kind}, url string, text string")
+    read = rows.join(templates, "host", "left").select("page", "url", "html", "slot", "fixed").mapInArrow(extract, f"page {kind}, url string, text string")
     return read.select(F.col("page").alias(page_id), F.col("url").alias(url), "text")
 
 
