@@ -27,6 +27,16 @@ def test_novel_strings_in_sensitive_places():
         assert kinds(plain) == []
 
 
+def test_novel_strings_without_digits_or_of_few_characters():
+    # Made-up keys.
+    for key in ("qZxLwKdTnBvYcRpGmJhF", "XkQvZrWpLdTgHsNb", "Zq7Lw2Kd", "hV9xQz3TkW", "QwZkXvTjLp"):
+        for word in ("Authorization: Bearer", "pwd is", "the credential"):
+            assert kinds(f"Log in with {word} {key} and wait.") == [("novel", key)]
+    assert redacted("pwd is Zq7Lw2Kd now") == "pwd is [secret] now"
+    plain = "The password protects the application. A token authenticates the application to the server, and the server protects the password."
+    assert kinds(plain) == []
+
+
 def test_masks_leave_the_rest():
     assert redacted(f'a token = "{HEX}" b {ACCESS} c') == 'a token = "[secret]" b [secret] c'
     assert redacted("nothing here") == "nothing here"

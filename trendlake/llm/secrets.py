@@ -34,11 +34,13 @@ ASSIGN_LENGTH, ACCESS_LENGTH = 8, 16
 SENSITIVE_WORDS = r"passw(?:or)?d|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key|credential|bearer|authorization|signature|pwd"
 SENSITIVE = re.compile(SENSITIVE_WORDS, re.ASCII | re.IGNORECASE)
 REACH = 40
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+LEAST_LENGTH = 8
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
 #: Text on each side of a candidate that it is compressed with, and the added bytes per character from which it is random.
 AROUND = 256
 NOVEL = 0.7
+#: In a shorter string, a byte more or less decides; it must be random beside less text, too.
+SHORT, LESS_AROUND = 16, (192, 128)
 
 #: A text without a match of this pattern holds nothing of interest.
 WORTH_READING = f"(?i:{SENSITIVE_WORDS}|apikey)|AKIA[A-Z0-9]|[0-9a-f]{{32}}"
@@ -57,6 +59,12 @@ localhost 127.0.0.1 http https www index.html charset=utf-8 content-type content
 2020-01-01 2024-12-31 00:00:00 sha256 sha512 md5 base64 utf-8 ascii public_key private_key certificate signature
 """
 
+#: Stands before all surroundings: after a few words only, the compressor's fixed costs would make any word look random.
+BEFORE = """Every request is signed before it leaves the machine; see the table below for the 12 fields (name, type, size)
+that Bob's client sends, e.g. 'X-Trace: 7f' or "Zone=EU". Questions? Write to us, and we will look into it.
+access_token refresh_token id_token token_type expires_in client_id client_secret redirect_uri response_type
+"""
+
 
 @lru_cache(maxsize=1)
 def compressor() -> zstandard.ZstdCompressor:
@@ -64,22 +72,21 @@ def compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False, write_dict_id=False)
 
 
-def novelty(text: str, start: int, end: int) -> float:
+def novelty(text: str, start: int, end: int, reach: int = AROUND) -> float:
     """Bytes that ``text[start:end]`` adds to its compressed surroundings, per character."""
-    around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
+    around = BEFORE + text[max(0, start - reach) : start] + text[end : end + reach]
     size = lambda x: len(compressor().compress(x.encode()))
     return (size(around + "\n" + text[start:end]) - size(around + "\n")) / (end - start)
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Strings of letters and digits that begin shortly after a sensitive word."""
+    """Strings of letters, digits and a few marks that begin shortly after a sensitive word."""
     done = 0
     for word in SENSITIVE.finditer(text):
         at = max(done, word.end())
-        while found := CANDIDATE.search(text, at, word.end() + REACH + 16):
+        while found := CANDIDATE.search(text, at, word.end() + REACH + LEAST_LENGTH):
             at = done = CANDIDATE.match(text, found.start()).end()
-            if MIXED.match(text, found.start(), at):
-                yield found.start(), at
+            yield found.start(), at
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, int, float]]:
@@ -96,7 +103,9 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int, float]]:
     for start, end in candidates(text):
         while i < len(known) and known[i][1] <= start:
             i += 1
-        if (i == len(known) or known[i][0] >= end) and (added := novelty(text, start, end)) >= NOVEL:
+        if i < len(known) and known[i][0] < end or (added := novelty(text, start, end)) < NOVEL:
+            continue
+        if end - start >= SHORT or all(novelty(text, start, end, reach) >= NOVEL for reach in LESS_AROUND):
             measured.append((start, 3, end, start, added))
     return [(KINDS[kind], start, end, value, added) for start, kind, end, value, added in sorted(measured)]
 
