@@ -14,7 +14,7 @@ def plain_search(rows, queries, k):
     fit = lambda v: v is not None and all(x is not None and math.isfinite(x) for x in v)
     whole = [(i, [math.floor(256 * x) for x in v]) for i, v in rows if i is not None and fit(v)]
     out = []
-    for q, v in whole:
+    for q, v in sorted({i: min(w for j, w in whole if j == i) for i, _ in whole}.items()):
         if q in queries:
             scores = sorted((-product(v, w), i) for i, w in whole if i != q and len(w) == len(v))
             out += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores[:k])]
@@ -39,3 +39,13 @@ def test_odd_vectors(spark):
     assert found == plain_search(rows, {0, 1, 2, 3, 4, 5}, 2) == [(0, 1, 6, 327680), (0, 2, 7, 327680)]
     assert nearest_by_product(vectors.limit(0), vectors, 2).count() == 0
     assert nearest_by_product(vectors, vectors.limit(0), 2).count() == 0
+
+
+def test_repeated_rows(spark):
+    """Copies of a query are neither its neighbours nor searched again; copies of others each count."""
+    r = np.random.default_rng(2)
+    rows = [(i, r.normal(size=20).round(1).tolist()) for i in range(60)]
+    rows = rows[:1] * 40 + rows[1:2] * 3 + [(0, rows[5][1])] + rows
+    vectors = spark.createDataFrame(rows, VECTORS).repartition(2)
+    found = nearest_by_product(vectors, vectors.where("vec_id < 3"), 4)
+    assert sorted(map(tuple, found.collect())) == plain_search(rows, {0, 1, 2}, 4)

@@ -12,34 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlake.llm.whole_vectors import Best, exact_products, exact_type, in_blocks, one_per_id, whole_vectors
+
 #: Queries that are searched at once and held by every worker; more are searched block after block.
 QUERY_BLOCK = 4096
 #: Candidates that a task compares with the queries at once.
 CHUNK = 1024
 DIMENSION_BLOCK = 16
-SCALE = 256
-
-
-def whole_numbers(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Scale vectors and round their components down; the indices and vectors without null, infinite or missing values."""
-    rows, vectors = [], []
-    for i, values in enumerate(column):
-        if values.is_valid and not values.values.null_count:
-            scaled = np.floor(SCALE * values.values.to_numpy(zero_copy_only=False).astype(np.float64))
-            if np.isfinite(scaled).all():
-                rows.append(i)
-                vectors.append(scaled)
-    return np.array(rows, np.int64), vectors
-
-
-def by_length(ids: np.ndarray, vectors: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Vectors of equal length as a matrix with their ids."""
-    sizes = np.array([len(v) for v in vectors], np.int64)
-    return {int(n): (ids[sizes == n], np.array([v for v in vectors if len(v) == n])) for n in np.unique(sizes)}
 
 
 def remaining(vectors: np.ndarray) -> np.ndarray:
@@ -52,78 +35,69 @@ class Search:
     """Queries of one length, with the best ``k`` candidates that a task has found for each so far."""
 
     def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int) -> None:
-        self.ids, self.queries, self.k = ids, queries, k
+        self.ids, self.queries = ids, queries
         self.rest = remaining(queries) if queries.shape[1] else None
-        self.least = np.full(len(ids), -np.inf)
-        self.best = tuple(np.zeros(0, np.int64) for _ in range(3))
-
-    def exact(self, vectors: np.ndarray) -> np.dtype | None:
-        """The smallest float type in which products with these vectors are exact, if any is."""
-        largest = float(np.abs(self.queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * self.queries.shape[1]
-        return np.dtype(np.float32) if largest < 1 << 24 else np.dtype(np.float64) if largest < 1 << 53 else None
+        self.best = Best(len(ids), k)
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        kind = self.exact(vectors)
+        kind = exact_type(self.queries, vectors)
         if kind is None or not vectors.shape[1]:
-            whole = lambda x: np.array([[int(v) for v in row] for row in x], object).reshape(x.shape)
-            scores = np.clip(whole(self.queries) @ whole(vectors).T, -(1 << 63), (1 << 63) - 1) if vectors.shape[1] else np.zeros((len(self.ids), len(ids)))
-            query, candidate = np.divmod(np.arange(scores.size), len(ids))
-            return self.keep(query, ids[candidate], scores.ravel().astype(np.int64))
+            query, candidate = np.divmod(np.arange(len(self.ids) * len(ids)), len(ids))
+            return self.keep(query, ids[candidate], exact_products(self.queries, vectors).ravel())
         queries, columns = self.queries.astype(kind), np.ascontiguousarray(vectors.T, kind)
-        if not len(self.best[0]) and len(ids) > self.k:
-            # The first candidates' own scores tell from where on a pair matters; one more than k, as a query may be among them.
-            self.least = np.partition(queries @ columns, len(ids) - self.k - 1, axis=1)[:, len(ids) - self.k - 1].astype(float)
+        least, k = self.best.least.astype(kind), self.best.k
+        if not len(self.best.found[0]) and len(ids) > k:
+            # The first candidates' own scores tell from where on a pair matters.
+            scores = queries @ columns
+            scores[self.ids[:, None] == ids] = -np.inf
+            least = np.maximum(least, np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k])
         rest = remaining(vectors)
         partial = queries[:, :DIMENSION_BLOCK] @ columns[:DIMENSION_BLOCK]
         query = None
         for block, first in enumerate(range(DIMENSION_BLOCK, vectors.shape[1], DIMENSION_BLOCK), 1):
             span = slice(first, first + DIMENSION_BLOCK)
             if query is None:
-                possible = partial + self.rest[:, block, None].astype(kind) * rest[:, block].astype(kind) * kind.type(1.00001) + 1 >= self.least[:, None]
+                possible = partial + self.rest[:, block, None].astype(kind) * rest[:, block].astype(kind) * kind.type(1.00001) + 1 >= least[:, None]
                 if possible.mean() > 0.1:
                     partial += queries[:, span] @ columns[span]
                     continue
                 query, candidate = np.nonzero(possible)
                 partial = partial[query, candidate]
             else:
-                on = partial + self.rest[query, block] * rest[candidate, block] + 1 >= self.least[query]
+                on = partial + self.rest[query, block] * rest[candidate, block] + 1 >= least[query]
                 query, candidate, partial = query[on], candidate[on], partial[on]
             partial = partial + np.einsum("ij,ji->i", queries[query, span], columns[span, candidate])
         if query is None:
-            query, candidate = np.nonzero(partial >= self.least[:, None])
+            query, candidate = np.nonzero(partial >= least[:, None])
             partial = partial[query, candidate]
-        self.keep(query, ids[candidate], partial.astype(np.int64))
+        self.keep(query, ids[candidate], partial)
 
     def keep(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        """Merge scored pairs into the best ones; ties go to the smaller id."""
+        """Keep the best of these scored pairs; a query's own id is no candidate."""
         others = ids != self.ids[query]
-        query, ids, scores = (np.concatenate([a, b[others]]) for a, b in zip(self.best, (query, ids, scores)))
-        order = np.lexsort((ids, ~scores, query))
-        query, ids, scores = query[order], ids[order], scores[order]
-        rank = np.arange(len(query)) - np.searchsorted(query, query)
-        self.best = tuple(x[rank < self.k] for x in (query, ids, scores))
-        full = rank == self.k - 1
-        self.least[query[full]] = scores[full]
+        self.best.add(query[others], ids[others], scores[others])
+
+
+def queries_by_length(rows: list[Row]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """A block of queries, as ids and vectors of equal length."""
+    ids = np.array([r.vec_id for r in rows], np.int64)
+    return {v.shape[1]: (ids[own], v) for own, v in whole_vectors(pa.array([r.vector for r in rows], pa.list_(pa.float64())))}
 
 
-def search_block(vectors: DataFrame, queries: list[tuple[int, list[float]]], k: int) -> DataFrame:
-    """The best ``k`` candidates of each task for each of a bounded block of queries."""
-    rows, numbers = whole_numbers(pa.array([q[1] for q in queries], pa.list_(pa.float64())))
-    groups = by_length(np.array([q[0] for q in queries], np.int64)[rows], numbers) if len(rows) else {}
-    shared = vectors.sparkSession.sparkContext.broadcast(groups)
+def search_block(vectors: DataFrame, queries: Broadcast, k: int) -> DataFrame:
+    """The best ``k`` candidates of each task for each of a block of queries."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searches = {n: Search(ids, matrix, k) for n, (ids, matrix) in shared.value.items()}
+        searches = {n: Search(ids, matrix, k) for n, (ids, matrix) in queries.value.items()}
         for batch in batches:
             for first in range(0, batch.num_rows, CHUNK):
                 part = batch.slice(first, CHUNK)
-                rows, numbers = whole_numbers(part.column(1))
-                ids = pc.fill_null(part.column(0), 0).to_numpy()
-                for n, (own, matrix) in by_length(ids[rows], numbers).items() if len(rows) else ():
-                    if n in searches:
-                        searches[n].add(own, matrix)
+                ids = part.column("vec_id").to_numpy()
+                for rows, matrix in whole_vectors(part.column("vector")):
+                    if matrix.shape[1] in searches:
+                        searches[matrix.shape[1]].add(ids[rows], matrix)
         for s in searches.values():
-            query, ids, scores = s.best
+            query, ids, scores = s.best.found
             yield pa.RecordBatch.from_arrays([pa.array(s.ids[query]), pa.array(ids), pa.array(scores)], ["query_id", "vec_id", "score"])
 
     return vectors.mapInArrow(search, "query_id long, vec_id long, score long")
@@ -138,18 +112,18 @@ def nearest_by_product(
     numbers and exact (beyond 64 bits: the nearest 64-bit number). Ties go to the
     smaller id; rows with the query's own id are no candidates, nor are vectors
     of another length. Rows whose id or vector is null or holds a null, infinite
-    or NaN component take no part. Queries are taken in blocks, each compared
-    with all vectors where they are read; only each task's best results are shuffled.
+    or NaN component take no part. Each id is searched once, with its least
+    vector; candidates that repeat an id each count. Queries are taken in blocks,
+    each compared with all vectors where they are read; only each task's best
+    results are shuffled.
     """
     narrow = lambda df: df.where(F.col(vec_id).isNotNull()).select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
-    asked = narrow(queries)
-    blocks = max(1, -(-asked.count() // block))
-    found = None
-    for b in range(blocks):
-        rows = [tuple(r) for r in asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).collect()]
-        part = search_block(narrow(vectors), rows, k)
-        found = part if found is None else found.unionByName(part)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    searched, best = narrow(vectors), Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+
+    def answer(shared: Broadcast, path: str) -> None:
+        search_block(searched, shared, k).write.mode("append").parquet(f"{path}/found")
+
+    found = vectors.sparkSession.read.parquet(f"{in_blocks(one_per_id(narrow(queries)), block, queries_by_length, answer)}/found")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
