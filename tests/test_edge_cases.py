@@ -208,11 +208,36 @@ def test_write_modes_and_schema_growth(spark):
     grown = write_catalog_table(spark.createDataFrame([(4, "new")], "x int, y string"), table, os.path.join(root, "t"), "append")
     rows = sorted((r.x, r.y) for r in grown.collect())
     assert rows == [(1, None), (2, None), (3, None), (4, "new")]
-    with pytest.raises(ValueError):
-        write_catalog_table(spark.createDataFrame([("a",)], "x string"), table, os.path.join(root, "t"), "append")
+    mixed = write_catalog_table(spark.createDataFrame([("a", 5), (None, 6)], "x string, y int"), table, os.path.join(root, "t"), "append")
+    assert mixed.columns == ["x", "y", "x_string", "y_integer"]
+    assert sorted(map(str, mixed.where("y_integer IS NOT NULL OR x = 4").collect())) == [
+        "Row(x=4, y='new', x_string=None, y_integer=None)", "Row(x=None, y=None, x_string='a', y_integer=5)", "Row(x=None, y=None, x_string=None, y_integer=6)"
+    ]
+    again = write_catalog_table(spark.createDataFrame([("b",)], "x string"), table, os.path.join(root, "t"), "append")
+    assert again.columns == mixed.columns and again.where("x_string = 'b'").count() == 1
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def test_write_modes_do_not_affect_each_other(spark, tmp_path):
+    """Replacing partitions of a catalog table leaves the session as it is, and overwriting replaces all partitions."""
+    table, path, name = str(tmp_path / "t"), str(tmp_path / "d"), "trendlake_modes_test"
+    both = spark.createDataFrame([(1, "x"), (2, "y")], "v int, k string")
+    only = spark.createDataFrame([(3, "x"), (4, "z")], "v int, k string")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    write_catalog_table(both, name, table, partition_by=["k"])
+    replaced = write_catalog_table(only, name, table, "overwrite_partitions")
+    assert sorted(map(tuple, replaced.collect())) == [(2, "y"), (3, "x"), (4, "z")]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    write_dataset(both, path, "append", ["k"])
+    write_dataset(only, path, "overwrite", ["k"])
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(3, "x"), (4, "z")]
+    assert sorted(map(tuple, write_catalog_table(only, name, table, "overwrite", ["k"]).collect())) == [(3, "x"), (4, "z")]
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def test_landing_csv_binds_by_header(spark):
     root = tempfile.mkdtemp(prefix="trendlake-csv-")
     values = ["v1", "24.31.01", ' "t",\r x ', "c", "10", "2024", "a|b", " 12 ", "1", "2", "3", "u", "True", "False", None, "d\\e\t"]

@@ -13,59 +13,41 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlake.operators.joins import stored_side
-from trendlake.schemas import CORRUPT, PAGE_IDS_SCHEMA, PAGE_SCHEMA
+from trendlake.schemas import PAGE_IDS_SCHEMA, PAGE_SCHEMA
 
 RATE_LIMITED = 429
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_json_body(body: Column, schema: T.StructType) -> Column:
-    """Parse a JSON body with ``schema``; unreadable text sets the corrupt-record field."""
-    return F.from_json(body, schema, _JSON_OPTIONS)
-
-
-def is_json_object(body: Column, parsed: Column) -> Column:
-    """True when ``body`` is valid JSON text of one object and nothing else.
-
-    ``parsed`` is the struct from :func:`parse_json_body`, which stops at the
-    object's end; text after it shows when the body is counted as the only
-    element of an array. The full variant parse only runs for the rare bodies
-    that the struct parse flagged (bad text, or a field of an unexpected type
-    inside a valid object).
-    """
-    flagged = parsed[CORRUPT].isNotNull()
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    object_text = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$") & F.coalesce(alone, F.lit(False))
-    reparsed = F.coalesce(F.schema_of_variant(F.try_parse_json(body)).startswith("OBJECT"), F.lit(False))
-    return F.when(parsed.isNull(), F.lit(False)).when(flagged, object_text & reparsed).otherwise(object_text)
-
-
-def readable_items(body: Column, parsed: Column, items: T.ArrayType) -> Column:
-    """The parsed items; for a body that the parse flagged, each item that is an object parsed alone.
+def items_one_by_one(body: Column, items: T.ArrayType) -> Column:
+    """The items of a body whose ``items`` array doesn't fit its type as a whole; elements other than objects become empty ones.
 
     One element of another type would otherwise hide all items of its page.
     """
     elements = F.try_variant_get(F.try_parse_json(body), "$.items", "array<variant>")
-    objects = F.filter(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    alone = F.from_json(F.concat(F.lit("["), F.array_join(F.transform(objects, lambda e: F.to_json(e)), ","), F.lit("]")), items, _JSON_OPTIONS)
-    return F.when(parsed[CORRUPT].isNotNull() & parsed["items"].isNull(), alone).otherwise(parsed["items"])
+    objects = F.transform(elements, lambda e: F.when(F.schema_of_variant(e).startswith("OBJECT"), F.to_json(e)).otherwise("{}"))
+    return F.from_json(F.concat(F.lit("["), F.array_join(objects, ","), F.lit("]")), items, _JSON_OPTIONS)
 
 
 def with_parsed_body(pages: DataFrame, schema: T.StructType = PAGE_SCHEMA, name: str = "page") -> DataFrame:
     """Add the parsed body as ``name`` and the flag ``is_object``; drop the raw body.
 
-    The parse is produced by a one-row generator: filters on the parsed value
-    then stay above it instead of being pushed below with the parse copied
-    into them, so each body is parsed exactly once.
+    The body is parsed as the only element of an array: text after the object
+    then makes the array unreadable or gives it another element, so one parse
+    yields both the fields and whether the body is one JSON object. It is
+    produced by a one-row generator: filters on the parsed value then stay above
+    it instead of being pushed below with the parse copied into them.
     """
-    parsed = parse_json_body(F.col("body"), schema)
-    fenced = pages.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
-    value = F.col(name)
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(schema), _JSON_OPTIONS)
+    fenced = pages.select("*", F.inline(F.array(F.struct(wrapped.alias(name)))))
+    only = F.get(F.col(name), F.lit(0))
+    is_object = F.coalesce((F.size(name) == 1) & only.isNotNull(), F.lit(False))
+    value = only
     items = schema["items"].dataType if "items" in schema.names else None
     if items is not None and isinstance(items.elementType, T.StructType):
-        value = value.withField("items", readable_items(F.col("body"), F.col(name), items))
-    checked = F.struct(value.alias(name), is_json_object(F.col("body"), F.col(name)).alias("is_object"))
+        value = value.withField("items", F.coalesce(only["items"], F.when(is_object, items_one_by_one(F.col("body"), items))))
+    checked = F.struct(F.when(is_object, value).alias(name), is_object.alias("is_object"))
     return fenced.select(*[F.col(c) for c in pages.columns if c != "body"], F.inline(F.array(checked)))
 
 

@@ -19,6 +19,7 @@ from trendlake.plans.reference_sql_parts import CAPTURED_AT, CLEANSED_CTE, DIMEN
 from trendlake.schemas import CLEANSED_COLUMNS, CLEANSED_SCHEMA, DEFAULT_CLEANSED_REGIONS, LANDING_COLUMNS
 from trendlake.session import checkpoint_root, path_exists, work_dir
 from trendlake.sinks.landing_csv import read_landing_csv, write_landing_csv
+from trendlake.sinks.parquet import replace_partitions
 from trendlake.sources.catalog import describe_table, infer_landing_schema, register_csv_table, sync_partitions
 from trendlake.sources.tables import Tables
 
@@ -62,19 +63,15 @@ def write_cleansed_days(rows: DataFrame, path: str, replace_present_only: bool)
 def backfill_window(landing: DataFrame, path: str, from_day: str, to_day: str, regions=DEFAULT_CLEANSED_REGIONS) -> None:
     """Recompute the cleansed partitions of capture days in [from_day, to_day] from landing.
 
-    Partitions of the window that landing has no rows for any more are
-    overwritten with none, one by one: there are at most days times regions.
+    Partitions of the window that landing has no rows for any more are left
+    without rows.
     """
     spark = landing.sparkSession
     inside = F.col("capture_day").between(F.lit(from_day).cast("date"), F.lit(to_day).cast("date"))
     rows = cleansed_by_day(landing, regions).where(inside)
     stored = spark.read.schema(BACKFILL_SCHEMA).parquet(path).where(inside & F.col("region").isin(list(regions)))
-    keys = ["region", "capture_day"]
-    stale = stored.select(keys).distinct().join(rows.select(keys).distinct(), keys, "left_anti").collect()
-    write_cleansed_days(rows, path, replace_present_only=True)
-    for part in stale:
-        none = spark.createDataFrame([], BACKFILL_SCHEMA).drop(*keys)
-        none.write.mode("overwrite").parquet(f"{path}/region={part.region}/capture_day={part.capture_day}")
+    days = [x.select("region", "capture_day") for x in (stored, rows)]
+    replace_partitions(rows, path, days[0].union(days[1]).distinct())
 
 
 def backfill_cleansed_window(

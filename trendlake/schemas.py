@@ -76,9 +76,6 @@ CLEANSED_COLUMNS = [f.name for f in CLEANSED_SCHEMA.fields]
 # Landing regions the cleanser keeps by default.
 DEFAULT_CLEANSED_REGIONS = ("ca", "gb", "us")
 
-# Name of the corrupt-record column added by JSON parsing.
-CORRUPT = "_corrupt_record"
-
 _S = T.StringType()
 
 # A chart item as the extractor reads it. Counters are read as text: a JSON
@@ -127,7 +124,6 @@ PAGE_SCHEMA = T.StructType(
         T.StructField("items", T.ArrayType(ITEM_SCHEMA)),
         T.StructField("nextPageToken", _S),
         T.StructField("error", T.StructType([T.StructField("code", T.VariantType())])),
-        T.StructField(CORRUPT, _S),
     ]
 )
 
@@ -135,7 +131,6 @@ PAGE_SCHEMA = T.StructType(
 PAGE_IDS_SCHEMA = T.StructType(
     [
         T.StructField("items", T.ArrayType(T.StructType([T.StructField("id", T.VariantType())]))),
-        T.StructField(CORRUPT, _S),
     ]
 )
 
@@ -145,7 +140,6 @@ PAGE_OUTLINE_SCHEMA = T.StructType(
         T.StructField("items", T.ArrayType(T.VariantType())),
         T.StructField("nextPageToken", T.VariantType()),
         T.StructField("error", T.VariantType()),
-        T.StructField(CORRUPT, _S),
     ]
 )
 
@@ -163,7 +157,6 @@ STATISTICS_VARIANT_SCHEMA = T.StructType(
                 )
             ),
         ),
-        T.StructField(CORRUPT, _S),
     ]
 )
 
@@ -171,7 +164,6 @@ STATISTICS_VARIANT_SCHEMA = T.StructType(
 CATEGORY_DOC_SCHEMA = T.StructType(
     [
         T.StructField("items", T.ArrayType(T.VariantType())),
-        T.StructField(CORRUPT, _S),
     ]
 )
 
@@ -198,6 +190,5 @@ NOTIFICATION_SCHEMA = T.StructType(
                 )
             ),
         ),
-        T.StructField(CORRUPT, _S),
     ]
 )

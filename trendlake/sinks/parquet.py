@@ -28,7 +28,7 @@ def write_partitioned(
     partitions) and ``max_records_per_file`` bounds the file size.
     """
     data = df.repartition(*partition_by) if one_file_per_partition else df.hint("rebalance", *partition_by)
-    writer = data.write.mode(mode).partitionBy(*partition_by)
+    writer = data.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.parquet(path)
@@ -39,7 +39,7 @@ def write_dataset(df: DataFrame, path: str, mode: str = "append", partition_by:
 
     append adds files; overwrite replaces the whole dataset; overwrite_partitions
     replaces only the partition values present in ``df`` (all of the data when
-    nothing is partitioned).
+    nothing is partitioned). The session's own overwrite mode doesn't matter.
     """
     if mode not in DATASET_MODES:
         raise ValueError(f"mode must be one of {DATASET_MODES}, got {mode!r}")
@@ -49,10 +49,25 @@ def write_dataset(df: DataFrame, path: str, mode: str = "append", partition_by:
     if mode == "overwrite_partitions":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
-        writer = writer.mode(mode)
+        writer = writer.mode(mode).option("partitionOverwriteMode", "static")
     writer.parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, partitions: DataFrame) -> None:
+    """Replace the given partitions of the dataset at ``path`` by ``rows``, which may be read from it.
+
+    ``partitions`` has one row and ``path`` one folder for each; those that no row
+    belongs to any more are left without rows. All others stay untouched.
+    """
+    keys = partitions.columns
+    emptied = partitions.join(rows.select(*keys).distinct(), keys, "left_anti").collect()
+    rows.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    none = rows.sparkSession.createDataFrame([], rows.drop(*keys).schema)
+    for row in emptied:
+        folder = "/".join(f"{k}={row[k]}" for k in keys)
+        none.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{folder}")
+
+
 def read_cleansed(spark: SparkSession, path: str, schema: T.StructType = CLEANSED_SCHEMA) -> DataFrame:
     """Read the cleansed table with its declared 17 columns.
 
