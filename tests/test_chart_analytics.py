@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tests.conftest import assert_same_rows
+from trendlake.operators.chart_history import daily_views
 from trendlake.plans import chart_analytics as jobs
 
 NAMES = [
@@ -14,6 +17,7 @@ NAMES = [
     "video_streaks",
     "new_and_dropped_entries",
     "view_growth_between_captures",
+    "daily_view_series",
     "rolling_view_average",
     "latest_video_snapshot",
     "publish_to_trend_lag",
@@ -41,3 +45,11 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(jobs, name)(spark, odd), odd, getattr(jobs, f"{name.upper()}_SQL"))
+
+
+def test_daily_views_between_captures(spark):
+    at = lambda *time: dt.datetime(2025, 1, *time)
+    rows = [("a", at(1), 100), ("a", at(1), 90), ("a", at(1, 12), 160), ("a", at(4, 12), 100), ("a", at(5), 50), ("b", at(2, 1), 5), ("b", at(2, 23), 9),
+            ("c", at(3), 7), ("d", at(1, 18), 0), ("d", at(2, 18), 10), ("d", None, 10), ("d", at(4, 6), None), ("e", at(1, 18), 10), ("e", at(2, 6), 30)]
+    found = {(r.video_id, r.day.day): (r.views, r.snapshots) for r in daily_views(spark.createDataFrame(rows, "video_id string, captured_at timestamp, views long")).collect()}
+    assert found == {("a", 1): (100, 2), ("a", 2): (150, 0), ("a", 3): (130, 0), ("a", 4): (110, 1), ("a", 5): (50, 1), ("c", 3): (7, 1), ("e", 2): (20, 1)}

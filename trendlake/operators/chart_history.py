@@ -143,3 +143,30 @@ def region_capture_cadence(entries: DataFrame) -> DataFrame:
         F.min("captured_at").alias("first_capture"),
         F.max("captured_at").alias("last_capture"),
     )
+
+
+def daily_views(entries: DataFrame) -> DataFrame:
+    """(video_id, day, views, snapshots): each video's views at every UTC midnight from its first snapshot to its last.
+
+    A snapshot is a distinct capture time with the greatest views reported then;
+    entries without views or capture time don't count. Between two snapshots views
+    follow a straight line in time. ``snapshots`` tells how many snapshots fall on
+    the day that begins at the midnight. One shuffle by video serves all steps.
+    """
+    counted = entries.where("views > 0 AND captured_at IS NOT NULL").groupBy("video_id", "captured_at").agg(F.max("views").alias("views"))
+    day, order = F.to_date("captured_at"), Window.partitionBy("video_id").orderBy("captured_at")
+    dated = counted.withColumn("date", day).withColumn("of_day", F.count(F.lit(1)).over(Window.partitionBy("video_id", "date")))
+    ahead = {c: F.lead(c).over(order).alias(f"next_{c}") for c in ("captured_at", "date", "views", "of_day")}
+    spans = dated.select("*", *ahead.values())
+    at_midnight = F.col("captured_at") == F.col("date").cast("timestamp")
+    first = F.when(at_midnight, F.col("date")).otherwise(F.date_add("date", 1))
+    # A midnight at the next snapshot belongs to that snapshot.
+    next_at_midnight = F.col("next_captured_at") == F.col("next_date").cast("timestamp")
+    last = F.when(F.col("next_date").isNull(), F.col("date")).when(next_at_midnight, F.date_sub("next_date", 1)).otherwise(F.col("next_date"))
+    days = spans.withColumn("first", first).withColumn("last", last).where("first <= last").withColumn("day", F.explode(F.sequence("first", "last")))
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    passed = (micros("day") - micros("captured_at")) / (micros("next_captured_at") - micros("captured_at"))
+    on_snapshot = F.col("day").cast("timestamp") == F.col("captured_at")
+    line = F.col("views") + (F.col("next_views") - F.col("views")) * passed
+    found = F.when(on_snapshot, F.col("of_day")).when(F.col("day") == F.col("next_date"), F.col("next_of_day")).otherwise(0)
+    return days.select("video_id", "day", F.when(on_snapshot, F.col("views").cast("double")).otherwise(line).alias("views"), found.cast("long").alias("snapshots"))

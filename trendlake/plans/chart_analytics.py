@@ -57,6 +57,11 @@ def latest_video_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_snapshot(entries_of(spark, tables_dir)).select(*SNAPSHOT_COLUMNS)
 
 
+def daily_view_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each video's views at every midnight between its first and last snapshot, filled in between captures."""
+    return hist.daily_views(entries_of(spark, tables_dir))
+
+
 def publish_to_trend_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours from publishing to first reaching each region's chart."""
     return hist.publish_to_trend_lag(entries_of(spark, tables_dir))
@@ -304,3 +309,21 @@ PUBLISH_HOUR_DISTRIBUTION_SQL = f"""{_W},
 p AS (SELECT video_id, min(published_at) AS published_at FROM entries GROUP BY video_id HAVING min(published_at) IS NOT NULL)
 SELECT isodow(timezone('UTC', published_at))::INT AS weekday, hour(timezone('UTC', published_at))::INT AS hour, count(*) AS videos
 FROM p GROUP BY ALL"""
+
+DAILY_VIEW_SERIES_SQL = f"""WITH {ENTRIES_CTE},
+s AS (
+  SELECT video_id, timezone('UTC', captured_at) AS t, max(views) AS v FROM entries
+  WHERE views > 0 AND captured_at IS NOT NULL GROUP BY ALL
+),
+days AS (
+  SELECT video_id, unnest(generate_series(date_trunc('day', min(t)), max(t), INTERVAL 1 DAY)) AS d, min(t) AS first FROM s GROUP BY video_id
+),
+sides AS (
+  SELECT d.video_id, d.d, max_by(b.t, b.t) AS t0, max_by(b.v, b.t) AS v0 FROM days d JOIN s b ON b.video_id = d.video_id AND b.t <= d.d
+  WHERE d.d >= d.first GROUP BY ALL
+)
+SELECT x.video_id, CAST(d AS DATE) AS day,
+       CASE WHEN t0 = d THEN v0 ELSE v0 + (min_by(n.v, n.t) - v0)::DOUBLE * (epoch_us(d) - epoch_us(t0)) / (epoch_us(min(n.t)) - epoch_us(t0)) END::DOUBLE AS views,
+       count(*) FILTER (WHERE n.t < d + INTERVAL 1 DAY) AS snapshots
+FROM sides x JOIN s n ON n.video_id = x.video_id AND n.t >= d
+GROUP BY x.video_id, d, t0, v0"""

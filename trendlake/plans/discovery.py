@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators import graph, learning, similarity
+from trendlake.operators import graph, learning, related, similarity
 from trendlake.operators.dimension import category_dimension
 from trendlake.operators.entries import cast_landing_values, latest_snapshot
 from trendlake.sources.tables import Tables
@@ -23,6 +23,11 @@ def related_channel_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.related_channel_groups(Tables(spark, tables_dir).landing_rows)
 
 
+def related_videos(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` other videos most like each video by their tags, rare tags counting most."""
+    return related.related_videos(Tables(spark, tables_dir).landing_rows, k)
+
+
 def predict_category_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories learnt from text, filled in for uncategorized videos and checked on held-out ones."""
     tables = Tables(spark, tables_dir)
