@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.operators.joins import stored_side
 from trendlake.operators.tags import normalized_tags
-from trendlake.session import checkpoint_root
 
 
 def channel_links(landing: DataFrame, max_channels_per_tag: int = 20, min_shared: int = 2) -> tuple[DataFrame, DataFrame]:
@@ -43,12 +43,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     merge at once; then every label is replaced by its own label (pointer
     jumping). Long paths end after about as many rounds as their length has
     binary digits. Rounds go on until no label changes. The edge list and each
-    round's labels are checkpointed, so rounds neither recompute the graph nor
-    grow the plan.
+    round's labels are stored, so rounds neither recompute the graph nor grow the
+    plan. Only labels in use are looked up: they are few once most vertices of a
+    large component share one.
     """
-    checkpoint_root(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
-    labels = vertices.select("vertex", F.col("vertex").alias("label"), F.lit(True).alias("changed")).checkpoint()
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).transform(stored_side)
+    labels = vertices.select("vertex", F.col("vertex").alias("label"), F.lit(True).alias("changed")).transform(stored_side)
     while labels.where("changed").limit(1).count():
         current = labels.drop("changed")
         least = both.join(current.withColumnRenamed("vertex", "src"), "src").groupBy("dst").agg(F.min("label").alias("offer"))
@@ -59,13 +59,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .unionByName(offers.select(F.col("label").alias("vertex"), F.col("offer").alias("label"), F.lit(None).alias("old")))
             .groupBy("vertex")
             .agg(F.min("label").alias("label"), F.min("old").alias("old"))
+            .transform(stored_side)
         )
-        hop = lowest.select(F.col("vertex").alias("label"), F.col("label").alias("next"))
+        used = lowest.select(F.col("label").alias("vertex")).distinct()
+        hop = lowest.join(used, "vertex", "left_semi").select(F.col("vertex").alias("label"), F.col("label").alias("next")).transform(stored_side)
         labels = (
             lowest.join(hop, "label")
             .select("vertex", F.least("label", "next").alias("label"), "old")
             .select("vertex", "label", (F.col("label") != F.col("old")).alias("changed"))
-            .checkpoint()
+            .transform(stored_side)
         )
     return labels.select("vertex", F.col("label").alias("component"))
 

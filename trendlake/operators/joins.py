@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.session import checkpoint_root, work_dir
+from trendlake.session import work_dir
 
 # Largest side (rows) shipped to every task instead of shuffled: at the key sizes
 # used here (ids, paths, titles) this stays within tens of megabytes.
@@ -15,12 +15,10 @@ BROADCAST_ROW_LIMIT = 500_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
 
-    ``df`` is computed once and checkpointed to the shared checkpoint folder;
-    the count and the join both read that copy. A larger side is returned
-    (checkpointed) without the hint and the join falls back to a shuffle join.
+    ``df`` is computed once and stored; the count and the join both read that
+    copy. A larger side is returned without the hint, and the join shuffles.
     """
-    checkpoint_root(df.sparkSession)
-    stored = df.checkpoint()
+    stored = stored_side(df)
     if stored.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(stored)
     return stored

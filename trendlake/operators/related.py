@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.operators.joins import stored_side
 from trendlake.operators.tags import entry_tags
-from trendlake.session import checkpoint_root
 
 #: Length of the heads in the first round, and how many times longer they are in each further one.
 HEAD, GROWTH = 128, 8
@@ -32,13 +32,13 @@ def weighted_sets(videos: DataFrame) -> DataFrame:
 
     A tag's weight is ln(N / n) for N videos of which n carry it; tags that all videos carry have none.
     """
-    sets = videos.groupBy("tags").agg(F.min("video_id").alias("set_id"), F.count(F.lit(1)).alias("members")).checkpoint()
+    sets = videos.groupBy("tags").agg(F.min("video_id").alias("set_id"), F.count(F.lit(1)).alias("members")).transform(stored_side)
     count = sets.agg(F.sum("members")).first()[0] or 0
     carried = sets.select("set_id", "members", F.explode("tags").alias("tag"))
     weights = carried.groupBy("tag").agg(F.pow(F.log(F.lit(float(count)) / F.sum("members")), 2).alias("weight")).where("weight > 0")
     entry = F.struct(F.col("tag"), F.col("weight"))
     found = carried.join(weights, "tag").groupBy("set_id", "members").agg(F.sort_array(F.collect_list(entry)).alias("weighted"))
-    return found.withColumn("total", F.aggregate("weighted", F.lit(0.0), lambda sum_, e: sum_ + e["weight"])).checkpoint()
+    return found.withColumn("total", F.aggregate("weighted", F.lit(0.0), lambda sum_, e: sum_ + e["weight"])).transform(stored_side)
 
 
 def nearest_sets(sets: DataFrame, k: int, head: int = HEAD) -> DataFrame:
@@ -47,22 +47,27 @@ def nearest_sets(sets: DataFrame, k: int, head: int = HEAD) -> DataFrame:
     open_sets, done = sets.where(F.col("members") <= k), None
     while True:
         place = Window.partitionBy("tag").orderBy("total", "set_id")
-        heads = listed.withColumn("place", F.row_number().over(place)).where(F.col("place") <= head + 1)
+        placed = listed.withColumn("place", F.row_number().over(place)).where(F.col("place") <= head + 1)
         # The first set behind a full head tells how little total weight any set there has.
-        behind = heads.where(F.col("place") > head).select("tag", F.col("total").alias("least"))
-        heads = heads.where(F.col("place") <= head).select("tag", F.col("set_id").alias("other_id"))
+        behind = placed.where(F.col("place") > head).select("tag", F.col("total").alias("least")).transform(stored_side)
+        heads = placed.where(F.col("place") <= head).select("tag", F.col("set_id").alias("other_id"))
         own = listed.join(open_sets.select("set_id"), "set_id", "left_semi")
-        pairs = own.select("set_id", "tag").join(heads, "tag").where("set_id <> other_id").select("set_id", "other_id").distinct()
-        other = sets.select(F.col("set_id").alias("other_id"), F.col("weighted").alias("other"), F.col("total").alias("other_total"), F.col("members").alias("others"))
-        shared = F.aggregate(F.array_intersect("weighted", "other"), F.lit(0.0), lambda sum_, e: sum_ + e["weight"])
-        compared = pairs.join(other, "other_id").join(sets.select("set_id", "weighted", "total"), "set_id")
+        # Tags whose heads are complete add up on the way; of the others, two sets' common ones are looked for afterwards.
+        known = own.join(behind.select("tag", F.lit(0.0).alias("later")), "tag", "left").select("set_id", "tag", F.coalesce("later", "weight").alias("weight"))
+        pairs = known.join(heads, "tag").where("set_id <> other_id").groupBy("set_id", "other_id").agg(F.sum("weight").alias("shared"))
+        long = listed.join(behind, "tag").groupBy("set_id").agg(F.collect_list(F.struct("tag", "weight")).alias("long"))
+        side = sets.select("set_id", "total", "members").join(long, "set_id", "left").transform(stored_side)
+        other = side.toDF("other_id", "other_total", "others", "other_long")
+        compared = pairs.join(side.drop("members"), "set_id").join(other, "other_id")
+        both_long = F.aggregate(F.array_intersect("long", "other_long"), F.lit(0.0), lambda sum_, e: sum_ + e["weight"])
+        shared = F.col("shared") + F.coalesce(both_long, F.lit(0.0))
         similarity = F.least(shared / F.sqrt(F.col("total") * F.col("other_total")), F.lit(1.0))
         scored = compared.select("set_id", "other_id", similarity.alias("similarity"), "others")
         rank = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("similarity"), "other_id"))
-        best = scored.withColumn("rank", rank).where(F.col("rank") <= k).checkpoint()
+        best = scored.withColumn("rank", rank).where(F.col("rank") <= k).transform(stored_side)
         hidden = own.join(behind, "tag").groupBy("set_id").agg((F.sum("weight") / F.sqrt(F.first("total") * F.min("least"))).alias("bound"))
         least = best.where(F.col("rank") == k).select("set_id", F.col("similarity").alias("kth"))
-        left = hidden.join(least, "set_id", "left").where(F.coalesce(F.col("kth"), F.lit(0.0)) < F.col("bound") * (1 - 1e-9)).select("set_id").checkpoint()
+        left = hidden.join(least, "set_id", "left").where(F.coalesce(F.col("kth"), F.lit(0.0)) < F.col("bound") * (1 - 1e-9)).select("set_id").transform(stored_side)
         settled = best.join(left, "set_id", "left_anti").drop("rank")
         done = settled if done is None else done.unionByName(settled)
         if not left.limit(1).count():
@@ -76,11 +81,10 @@ def related_videos(landing: DataFrame, k: int = 10, head: int = HEAD) -> DataFra
     Ties go to the smaller id. Videos without tags, or with no tag but those that
     all videos carry, have none.
     """
-    checkpoint_root(landing.sparkSession)
-    videos = tag_sets(landing).checkpoint()
+    videos = tag_sets(landing).transform(stored_side)
     sets = weighted_sets(videos)
     named = videos.join(sets.select("set_id"), F.col("video_id") == F.col("set_id")).select("tags", "set_id")
-    members = videos.join(named, "tags").select("set_id", "video_id").checkpoint()
+    members = videos.join(named, "tags").select("set_id", "video_id").transform(stored_side)
     first = Window.partitionBy("set_id").orderBy("video_id")
     # Nobody needs more of a set's videos than k besides itself.
     shown = members.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1).select(F.col("set_id").alias("other_id"), F.col("video_id").alias("related_id"))

@@ -14,10 +14,10 @@ from trendlake.functions.casts import capture_time_from_batch
 from trendlake.operators.cleanse import typed_landing_columns
 from trendlake.operators.dimension import category_dimension
 from trendlake.operators.entries import SNAPSHOT_COLUMNS, SNAPSHOT_VALUES, cast_landing_values
-from trendlake.operators.joins import join_categories
+from trendlake.operators.joins import join_categories, stored_side
 from trendlake.plans.reference_sql_parts import CAPTURED_AT, CLEANSED_CTE, DIMENSION_CTE, TYPED_LANDING
 from trendlake.schemas import CLEANSED_COLUMNS, CLEANSED_SCHEMA, DEFAULT_CLEANSED_REGIONS, LANDING_COLUMNS
-from trendlake.session import checkpoint_root, path_exists, work_dir
+from trendlake.session import path_exists, work_dir
 from trendlake.sinks.landing_csv import read_landing_csv, write_landing_csv
 from trendlake.sinks.parquet import replace_partitions
 from trendlake.sources.catalog import describe_table, infer_landing_schema, register_csv_table, sync_partitions
@@ -112,7 +112,7 @@ def load_increment(curated: DataFrame, cutoff, warehouse: str, ledger: str, load
     batches = curated.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
     due = batches.where(F.col("landed_at") <= F.lit(cutoff))
     done = read_ledger(spark, ledger)
-    new = due.join(done, "source_file", "left_anti").select("source_file").checkpoint()
+    new = due.join(done, "source_file", "left_anti").select("source_file").transform(stored_side)
     rows = curated.join(new, "source_file", "left_semi").select(*CURATED_COLUMNS)
     (
         rows.withColumn("load_id", F.lit(load_id).cast("long"))
@@ -227,7 +227,7 @@ def merge_into_snapshot_table(incoming: DataFrame, table: str, buckets: int = BU
         current = spark.read.schema(stored_schema).parquet(table).join(new.select("bucket").distinct(), "bucket", "left_semi")
     else:
         current = spark.createDataFrame([], new.schema)
-    merged = newest_per_video(current.drop("bucket").unionByName(new.drop("bucket"))).withColumn("bucket", bucket).checkpoint()
+    merged = newest_per_video(current.drop("bucket").unionByName(new.drop("bucket"))).withColumn("bucket", bucket).transform(stored_side)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
 
@@ -239,8 +239,7 @@ def merge_latest_snapshot(spark: SparkSession, tables_dir: str, rounds: int = 4)
     same table as merging them one at a time); the last group is merged twice
     to show that a repeated merge changes nothing.
     """
-    checkpoint_root(spark)
-    snaps = batch_snapshots(Tables(spark, tables_dir).landing_rows).checkpoint()
+    snaps = batch_snapshots(Tables(spark, tables_dir).landing_rows).transform(stored_side)
     t = F.unix_micros("landed_at")
     lo, hi = snaps.agg(F.min(t), F.max(t)).first()
     width = (hi - lo + 1) if lo is not None else 1
