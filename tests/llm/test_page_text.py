@@ -67,5 +67,31 @@ def test_template_texts_among_the_paragraphs(spark):
     # Copies of one article share all of their text, which isn't a template's.
     rows += [(n, f"https://b.example/{n}", page(f"<p>The only article</p>{notice}")) for n in range(10, 15)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()
-    want = {n: "\n".join([f"Article {n}", *(f"Text {n} {i} of the article itself" for i in range(n % 3 + 1))]) for n in range(8)}
+    want = {n: "\n".join([f"Article {n}", *(f"Part\nText {n} {i} of the article itself" for i in range(n % 3 + 1))]) for n in range(8)}
     assert {x.page_id: x.text for x in found} == want | {n: "The only article\nRead this in our app." for n in range(10, 15)}
+
+
+def test_headings_that_all_pages_share(spark):
+    """Headings and labels stay with the text that they introduce; those of a box that all pages share go with it."""
+    recipe = "<h1>Dish {n}</h1><h2>Ingredients</h2><ul><li>{n} eggs</li></ul><p>Method:</p><p>Cook for {n} minutes.</p><h3>Our app</h3><p>Get it now.</p>"
+    rows = [(n, f"https://a.example/{n}", page(recipe.replace("{n}", str(n)), n)) for n in range(6)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {x.page_id: x.text for x in found} == {n: f"Dish {n}\nIngredients\n{n} eggs\nMethod:\nCook for {n} minutes." for n in range(6)}
+
+
+def test_closed_elements_and_section_names():
+    assert main_text("<p>one</p><svg viewBox='0 0 1 1'/><p>two</p><svg><text>no</text></svg><script src='x'/><p>three</p>", None) == "one\ntwo\nthree"
+    paper = """<article><p>We count words.</p><section class="related-work"><p>Others count letters, see <a href="#1">1</a>.</p></section>
+    <div class="related"><a href="/1">Five more papers</a></div><div class="comments"><p>First!</p></div></article>"""
+    assert main_text(paper, None) == "We count words.\nOthers count letters, see 1."
+    plain = paper.replace("article>", "div>").replace("<div><p>We", "<div class='text'><p>We")
+    assert main_text(f"<body>{plain}</body>", "/body/div.text") == "We count words.\nOthers count letters, see 1."
+
+
+def test_deeply_nested_sections():
+    import tracemalloc
+
+    tracemalloc.start()
+    assert main_text("<div>" * 100_000 + "deep" + "</section>" * 100_000 + "<p>deeper" + "</div>" * 100_000 + "<p>out", None) == "deep\ndeeper\nout"
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()

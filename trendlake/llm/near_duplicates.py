@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from trendlake.llm.text_batches import add_columns, as_bytes
 from trendlake.operators.graph import connected_components
+from trendlake.operators.joins import stored_side
 from trendlake.session import work_dir
 
 SHINGLE_WORDS = 3
@@ -151,13 +152,15 @@ def group_near_duplicates(
     fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), ["doc_id"], "text", shingle).write.parquet(path)
     marked = spark.read.parquet(path)
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    near = links(distinct, bits).checkpoint()
+    near = links(distinct, bits).transform(stored_side)
     ends = near.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
     components = connected_components(ends, near).withColumnRenamed("vertex", "fingerprint")
     named = distinct.join(components, "fingerprint")
     least = named.groupBy("component").agg(F.min("first").alias("reached"))
     reached = named.join(least, "component").select("fingerprint", "reached")
     groups = distinct.join(reached, "fingerprint", "left").select("fingerprint", F.coalesce("reached", "first").alias("component_id"))
+    # Stored on its own, so that Spark can split the fingerprint of a large group of copies in the join.
+    groups = groups.transform(stored_side)
     return marked.join(groups, "fingerprint").select(F.col("doc_id").alias(doc_id), "fingerprint", "component_id")
 
 

@@ -6,8 +6,10 @@ an equivalence class. The class of places that occur exactly once in each page i
 the host's template, and what its sections hold are the slots. The slot with the
 article is the one that most of the running text falls into. Classes are nested
 in it: a text that occurs in every section of its place, on every page, belongs to
-the template too, such as a notice among the paragraphs. Each page's text is read
-from the slot without these texts and without the menus, adverts or comments inside.
+the template too, such as a notice among the paragraphs. A heading or label that
+introduces a page's own text stays with it, however many pages have it. Each page's
+text is read from the slot without the template's texts and without the menus,
+adverts or comments inside.
 
 Occurrence vectors aren't collected, as sums tell which ones are equal: a text is
 counted once at most for each section of its place, so equal sums mean equal
@@ -19,6 +21,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from itertools import repeat
@@ -44,18 +47,26 @@ BLOCKS = SECTIONS | {
     "address", "blockquote", "center", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4",
     "h5", "h6", "hr", "legend", "li", "p", "pre", "summary", "caption", "tbody", "td", "tfoot", "th", "thead", "tr", "head",
 }
+#: Elements whose text introduces what follows.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "dt", "th", "caption", "legend", "summary"}
+#: Sections deeper than this share the place of the one around them.
+DEEPEST = 64
 #: Sections that never belong to an article, and the words that name such sections in class, id and role.
 APART = {"nav", "footer", "aside", "form", "dialog", "menu"}
 APART_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notices?|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|"
     r"footer|comments?|replies|disqus|shar(?:e|ing)|social|related|recommended|newsletter|subscri\w+|popup|modal|pagination|alert)(?=$|[\s_-])"
 )
+#: Whole names that leave no doubt, inside an article as well. Other sections named like parts around an article are left out there only if most of their text are links.
+CERTAIN_NAMES = re.compile(
+    r"(?:^|\s)(?:ads?|advert\w*|sponsor(?:ed|s)?|promo|cookie\S*|consent\S*|sidebar|breadcrumbs?|pagination|navbar|newsletter\S*|popup|modal|disqus\S*|"
+    r"(?:ad|advert|share|sharing|social)[_-](?:\d+|bar|box|buttons?|links?|slot|unit)|share|comments?(?:[_-](?:area|box|form|list|section|thread))?)(?=$|\s)"
+)
 #: Such sections outside of the article only; inside, they hold its title.
 APART_OUTSIDE = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?=$|[\s_-])")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-ARTICLE = re.compile(r"/(?:article|main)(?:[./]|$)")
 #: Sections that never stand around an article without an article or main element.
-NEVER_AROUND = re.compile(r"/(?:nav|footer|aside|dialog|menu)(?:[./]|$)")
+NEVER_AROUND = {"nav", "footer", "aside", "dialog", "menu"}
 #: The part of a page's running text from which a section must hold the article, whatever its name, or shared texts must be the article's own.
 NEARLY_ALL = 0.75
 #: A text belongs to the template if it is on so many pages at least, and on this part of all: some pages are cut off.
@@ -63,35 +74,52 @@ LEAST_PAGES, EVERY = 3, 0.9
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
+@dataclass(frozen=True)
+class Label:
+    """What a section's tag and names say: its label (tag and first class) and whether that sets it apart from an article.
+
+    ``apart`` holds outside of an article, ``certain`` inside of one, and ``likely`` there if the section consists of links.
+    """
+
+    name: str
+    tag: str
+    apart: bool
+    certain: bool
+    likely: bool
+
+
 @lru_cache(maxsize=20_000)
-def section(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """A section's label (tag and first class), whether it is apart from any article, and whether it is if outside of one."""
+def section(tag: str, attributes: str) -> Label:
     names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower() if attributes else ""
-    label = tag + "." + re.sub(r"\d+", "", names.split()[0]) if names.split() else tag
-    apart = tag in APART or bool(APART_NAMES.search(names)) and tag not in ("html", "body", "article", "main")
-    return label, apart, apart or tag == "header" or bool(APART_OUTSIDE.search(names)) and tag not in ("html", "body", "article", "main")
+    name = tag + "." + re.sub(r"\d+", "", names.split()[0]) if names.split() else tag
+    named = tag not in ("html", "body", "article", "main")
+    likely = tag in APART or named and bool(APART_NAMES.search(names))
+    certain = tag in APART or named and bool(CERTAIN_NAMES.search(names))
+    return Label(name, tag, likely or certain or tag == "header" or named and bool(APART_OUTSIDE.search(names)), certain, likely)
 
 
 class Page:
     """A page's sections and its blocks of text, in order.
 
-    ``texts`` holds (section, text, length outside of links). Of each section, ``places``
-    has the place, ``parents`` the section around it and ``apart`` whether its name sets it apart from articles.
+    ``texts`` holds (section, text, length outside of links, whether it introduces what follows). Of each section,
+    ``places`` has the place, ``parents`` the section around it, ``labels`` its label and ``in_article`` whether it is in an article or main element.
     """
 
     def __init__(self, html: str) -> None:
-        self.places, self.parents, self.apart, self.articles = [""], [0], [False], []
-        self.texts: list[tuple[int, str, int]] = []
+        self.places, self.parents, self.labels, self.in_article = [""], [0], [section("html", "")], [False]
+        self.texts: list[tuple[int, str, int, bool]] = []
         stack: list[tuple[str, int]] = [("", 0)]
+        opened: Counter[str] = Counter()
+        known: dict[str, str] = {}
         parts: list[str] = []
-        at, linked, in_link = 0, 0, False
+        at, linked, in_link, block = 0, 0, False, ""
         end = len(html)
 
         def flush() -> None:
             nonlocal linked
             text = " ".join("".join(parts).split())
             if text:
-                self.texts.append((stack[-1][1], text, max(0, len(text) - linked)))
+                self.texts.append((stack[-1][1], text, max(0, len(text) - linked), block in HEADINGS or text.endswith(":")))
             parts.clear()
             linked = 0
 
@@ -114,35 +142,45 @@ class Page:
             elif tag == "br":
                 parts.append(" ")
             elif tag in UNSEEN and not closing:
-                close = re.compile(f"</{re.escape(tag)}", re.IGNORECASE).search(html, at)
-                at = close.start() if close else end
+                if not attributes.endswith("/"):
+                    close = re.compile(f"</{re.escape(tag)}", re.IGNORECASE).search(html, at)
+                    at = close.start() if close else end
             elif tag in BLOCKS:
                 flush()
+                block = "" if closing else tag
                 if tag not in SECTIONS:
                     continue
-                if closing:
-                    opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-                    if opened:
-                        del stack[opened:]
-                else:
-                    self.open(tag, attributes, stack[-1][1])
+                if not closing:
+                    self.open(section(tag, attributes), stack[-1][1], len(stack), known)
                     stack.append((tag, len(self.places) - 1))
+                    opened[tag] += 1
+                while closing and opened[tag]:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
+                    if last == tag:
+                        break
         flush()
 
-    def open(self, tag: str, attributes: str, parent: int) -> None:
-        label, apart, outside = section(tag, attributes)
-        inside = ARTICLE.search(self.places[parent])
-        if tag in ("article", "main") and not inside:
-            self.articles.append(len(self.places))
-        self.places.append(f"{self.places[parent]}/{label}")
+    def open(self, label: Label, parent: int, depth: int, known: dict[str, str]) -> None:
+        """Add a section. Equal places share one string, so they take little room however many there are."""
+        place = f"{self.places[parent]}/{label.name}" if depth <= DEEPEST else self.places[parent]
+        self.places.append(known.setdefault(place, place))
         self.parents.append(parent)
-        self.apart.append(apart if inside else outside)
-
-    def around(self, section: int) -> Iterator[int]:
-        """The section and all sections around it, without the page itself."""
-        while section:
-            yield section
-            section = self.parents[section]
+        self.labels.append(label)
+        self.in_article.append(self.in_article[parent] or label.tag in ("article", "main"))
+
+    def sums(self, values: list[int]) -> list[int]:
+        """For each section, the sum over itself and all sections in it."""
+        for i in range(len(values) - 1, 0, -1):
+            values[self.parents[i]] += values[i]
+        return values
+
+    def within(self, slot: str | None) -> list[bool]:
+        """Whether each section is the slot or in it."""
+        inside = [slot == ""]
+        for i in range(1, len(self.places)):
+            inside.append(inside[self.parents[i]] or self.places[i] == slot)
+        return inside
 
     def shown(self, slot: str | None = None) -> list[bool]:
         """Whether each section may hold parts of an article.
@@ -150,28 +188,38 @@ class Page:
         A section set apart by its name hides what is in it, unless the article is in there: the host's ``slot``, the
         longest article or main element or, if no such element stands outside of sections set apart, nearly all running text.
         """
-        if not any(self.apart):
+        if not any(x.apart or x.likely for x in self.labels):
             return [True] * len(self.places)
-        held = [0] * len(self.places)
-        for i, _, length in self.texts:
-            held[i] += length
-        for i in range(len(held) - 1, 0, -1):
-            held[self.parents[i]] += held[i]
-        longest = max(self.articles, key=held.__getitem__, default=0)
-        holds = set(self.around(longest)) if held[longest] else set()
-        if not holds or any(self.apart[i] for i in holds):
-            inside = lambda i: ARTICLE.search(self.places[i])
-            holds |= {i for i, n in enumerate(held) if n > NEARLY_ALL * held[0] and not inside(i) and not NEVER_AROUND.search(self.places[i])}
+        running, length = [0] * len(self.places), [0] * len(self.places)
+        for i, text, own, _ in self.texts:
+            running[i] += own
+            length[i] += len(text)
+        held, length = self.sums(running), self.sums(length)
+        in_slot = self.within(slot)
+        inside = [a or b for a, b in zip(self.in_article, in_slot)]
+        linked = lambda i: 2 * held[i] < length[i]
+        apart = [x.certain or x.likely and linked(i) if inside[self.parents[i]] else x.apart for i, x in enumerate(self.labels)]
+        articles = [i for i in range(1, len(held)) if self.in_article[i] and not self.in_article[self.parents[i]]]
+        longest = max(articles, key=held.__getitem__, default=0)
+        holds = [0] * len(held)
+        hidden = not held[longest] or not longest
+        if not hidden:
+            i = longest
+            while i:
+                holds[i], hidden, i = 1, hidden or apart[i], self.parents[i]
+        if hidden:
+            around = lambda i: held[i] > NEARLY_ALL * held[0] and not self.in_article[self.parents[i]] and self.labels[i].tag not in NEVER_AROUND
+            holds = [int(x or around(i)) for i, x in enumerate(holds)]
+        slots = self.sums([int(x == slot) for x in self.places])
         shown = [True]
         for i in range(1, len(held)):
-            open_ = not self.apart[i] or i in holds or slot is not None and f"{slot}/".startswith(f"{self.places[i]}/")
-            shown.append(shown[self.parents[i]] and open_)
+            shown.append(shown[self.parents[i]] and bool(not apart[i] or holds[i] or slots[i] and not in_slot[self.parents[i]]))
         return shown
 
     def tokens(self) -> Iterator[int]:
         """A number for each text, the same for the same words in the same place; repeats within a section are told apart."""
         seen = Counter()
-        for i, text, _ in self.texts:
+        for i, text, *_ in self.texts:
             seen[i, text] += 1
             yield (xxhash.xxh64_intdigest(f"{self.places[i]}\n{seen[i, text]}\n{text}") >> 1) or 1
 
@@ -193,7 +241,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
                         entry[0] += 1
                         entry[1] += n
                     found = Counter()
-                    for (i, _, length), token in zip(page.texts, page.tokens()):
+                    for (i, _, length, _), token in zip(page.texts, page.tokens()):
                         length *= shown[i]
                         found[page.places[i], token] += 1
                         sums[host, page.places[i], token][2] += length
@@ -218,10 +266,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     places, texts = sums.where("token = 0").drop("token"), sums.where("token <> 0")
 
     # The place "" is the page itself. What is on as many pages, and as often, occurs exactly once in every page.
-    template = places.where("pages = n").groupBy("host", "pages").agg(
-        F.max(F.col("place") == "").alias("template"), F.max("held").alias("all"), F.collect_list(F.struct("place", "held")).alias("slots")
-    )
-    slots = template.where("template").select("host", "pages", "all", F.explode("slots").alias("slot")).select("host", "pages", "all", "slot.*")
+    every = places.where("place = ''").select("host", F.col("n").alias("every"), F.col("held").alias("all"))
+    slots = places.where("pages = n").join(every, "host").where("pages = every").drop("every")
     whole = F.col("place").rlike(r"/(article|main)(\.[^/]*)?$")
     depth = F.size(F.split("place", "/"))
     best = (
@@ -247,12 +293,15 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 def main_text(html: str, slot: str | None, fixed: Collection[int] = ()) -> str:
     """The text blocks in ``slot``, one a line, without the template's ``fixed`` texts; for a page without it, those in its article or main element, or else in the page."""
     page = Page(html)
-    shown = page.shown(slot)
-    tokens = page.tokens() if fixed else repeat(0)
-    found = [(page.places[i], text, token in fixed) for (i, text, _), token in zip(page.texts, tokens) if shown[i]]
-    inside = [x for x in found if f"{x[0]}/".startswith(f"{slot}/")] if slot is not None else []
-    inside = inside or [x for x in found if ARTICLE.search(x[0])] or found
-    return "\n".join(text for _, text, of_template in inside if not of_template)
+    shown, in_slot = page.shown(slot), page.within(slot)
+    found = [(i, text, token in fixed, leads) for (i, text, _, leads), token in zip(page.texts, page.tokens() if fixed else repeat(0)) if shown[i]]
+    inside = [x for x in found if in_slot[x[0]]] or [x for x in found if page.in_article[x[0]]] or found
+    kept, own_follows = [], False
+    for _, text, of_template, leads in reversed(inside):
+        own_follows = not of_template or leads and own_follows
+        if own_follows:
+            kept.append(text)
+    return "\n".join(reversed(kept))
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
