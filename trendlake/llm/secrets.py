@@ -4,7 +4,9 @@ Known forms are found by their patterns. Others are judged by compression: a
 string that follows a word such as "bearer" or "credential" is compressed
 together with the text around it, by a zstandard compressor primed with common
 identifiers. Names, paths and words repeat what the compressor knows and cost
-few more bytes; a random key costs about as many as it has.
+few more bytes; a random key costs about as many as it has. So that rare words
+aren't taken for keys, a string must also cost more than the words of technical
+prose do when both are written as words, in lower case and with their parts apart.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from functools import lru_cache
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pydoc_data.topics import topics
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,13 +38,22 @@ SENSITIVE_WORDS = r"passw(?:or)?d|secret|token|api[_ -]?key|access[_ -]?key|priv
 SENSITIVE = re.compile(SENSITIVE_WORDS, re.ASCII | re.IGNORECASE)
 REACH = 40
 LEAST_LENGTH = 8
-CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-][A-Za-z0-9+/_=-]{{{LEAST_LENGTH - 1},}}")
+#: Numbers, dates and times are no secrets, however their digits look.
+NUMBER = re.compile(r"[0-9.+_eEjTZ/:=-]{1,24}")
 #: Text on each side of a candidate that it is compressed with, and the added bytes per character from which it is random.
 AROUND = 256
 NOVEL = 0.7
 #: In a shorter string, a byte more or less decides; it must be random beside less text, too.
 SHORT, LESS_AROUND = 16, (192, 128)
 
+#: Bytes per character that a string adds to prose, written as words, from which it isn't made of words. Nearly all words cost less.
+WORDLESS = 0.5
+#: Where the parts of a name or a key meet.
+JOINTS = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|[+/_=-]+")
+#: Characters of prose that the compressor is primed with, and those of each of the texts to which a string is added.
+PROSE, PROSE_TEXT = 100_000, 1500
+
 #: A text without a match of this pattern holds nothing of interest.
 WORTH_READING = f"(?i:{SENSITIVE_WORDS}|apikey)|AKIA[A-Z0-9]|[0-9a-f]{{32}}"
 
@@ -79,6 +91,32 @@ def novelty(text: str, start: int, end: int, reach: int = AROUND) -> float:
     return (size(around + "\n" + text[start:end]) - size(around + "\n")) / (end - start)
 
 
+@lru_cache(maxsize=1)
+def prose_texts() -> tuple[zstandard.ZstdCompressor, list[tuple[str, int]]]:
+    """A compressor primed with technical prose, and four other texts of that prose with their compressed sizes.
+
+    The prose is the manual that comes with Python.
+    """
+    prose = "\n".join(topics[name] for name in sorted(topics)).lower()
+    primed = zstandard.ZstdCompressionDict(prose[-PROSE:].encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    primed.precompute_compress(level=9)
+    compress = zstandard.ZstdCompressor(dict_data=primed, write_content_size=False, write_dict_id=False)
+    step = (len(prose) - PROSE) // 4
+    texts = [prose[i * step : i * step + PROSE_TEXT + 13 * i] for i in range(4)]
+    return compress, [(t, len(compress.compress(t.encode()))) for t in texts]
+
+
+@lru_cache(maxsize=100_000)
+def is_wordless(candidate: str) -> bool:
+    """Whether a string isn't made of words: it adds much to prose, on average over several texts, as one byte more or less decides in each."""
+    if NUMBER.fullmatch(candidate):
+        return False
+    compress, texts = prose_texts()
+    words = JOINTS.sub(" ", candidate).lower()
+    added = sum(len(compress.compress(f"{text} {words}".encode())) - size for text, size in texts)
+    return added >= WORDLESS * len(texts) * len(candidate)
+
+
 def candidates(text: str) -> Iterator[tuple[int, int]]:
     """Strings of letters, digits and a few marks that begin shortly after a sensitive word."""
     done = 0
@@ -103,7 +141,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int, float]]:
     for start, end in candidates(text):
         while i < len(known) and known[i][1] <= start:
             i += 1
-        if i < len(known) and known[i][0] < end or (added := novelty(text, start, end)) < NOVEL:
+        if i < len(known) and known[i][0] < end or not is_wordless(text[start:end]) or (added := novelty(text, start, end)) < NOVEL:
             continue
         if end - start >= SHORT or all(novelty(text, start, end, reach) >= NOVEL for reach in LESS_AROUND):
             measured.append((start, 3, end, start, added))
