@@ -47,8 +47,6 @@ NOVEL = 0.7
 #: In a shorter string, a byte more or less decides; it must be random beside less text, too.
 SHORT, LESS_AROUND = 16, (192, 128)
 
-#: Bytes per character that a string adds to prose, written as words, from which it isn't made of words. Nearly all words cost less.
-WORDLESS = 0.5
 #: Where the parts of a name or a key meet.
 JOINTS = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|[+/_=-]+")
 #: Characters of prose that the compressor is primed with, and those of each of the texts to which a string is added.
@@ -108,13 +106,16 @@ def prose_texts() -> tuple[zstandard.ZstdCompressor, list[tuple[str, int]]]:
 
 @lru_cache(maxsize=100_000)
 def is_wordless(candidate: str) -> bool:
-    """Whether a string isn't made of words: it adds much to prose, on average over several texts, as one byte more or less decides in each."""
+    """Whether a string isn't made of words: it adds nearly as much to prose as to its surroundings if it is random.
+
+    Nearly all words and names add less. The mean over several texts counts, as one byte more or less would decide in each.
+    """
     if NUMBER.fullmatch(candidate):
         return False
     compress, texts = prose_texts()
     words = JOINTS.sub(" ", candidate).lower()
     added = sum(len(compress.compress(f"{text} {words}".encode())) - size for text, size in texts)
-    return added >= WORDLESS * len(texts) * len(candidate)
+    return added >= len(texts) * (NOVEL * len(candidate) - 1)
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
