@@ -7,7 +7,7 @@ warehouse tables, stream checkpoints) write below the shared checkpoint folder
 (``spark.checkpoint.dir``) and return what they read back.
 """
 
-from trendlake.plans import chart_analytics, discovery, ingest, monitoring, responses, storage, tag_analytics
+from trendlake.plans import chart_analytics, discovery, ingest, monitoring, responses, retention, storage, stored_views, tag_analytics
 
 # Every job by name: (spark, tables_dir) -> DataFrame.
 JOBS = {
@@ -44,6 +44,7 @@ JOBS = {
                 "view_growth_between_captures",
                 "rolling_view_average",
                 "latest_video_snapshot",
+                "daily_view_series",
                 "publish_to_trend_lag",
                 "region_capture_cadence",
                 "channel_first_appearance",
@@ -91,7 +92,9 @@ JOBS = {
                 "adhoc_sql",
             ],
         ),
-        (discovery, ["near_duplicate_titles", "related_channel_groups", "predict_category_from_text", "forecast_next_capture_views"]),
+        (retention, ["purge_removed_videos"]),
+        (stored_views, ["cluster_entries_for_lookups", "period_reach_from_summaries", "apply_column_mapping"]),
+        (discovery, ["related_videos", "near_duplicate_titles", "related_channel_groups", "predict_category_from_text", "forecast_next_capture_views"]),
     ]
     for name in names
 }
