@@ -26,7 +26,7 @@ def test_extraction_never_shuffles_the_responses(spark, sf001):
     body_side = plan.split("BroadcastExchange")[0]
     assert "Exchange hashpartitioning" not in body_side
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
-    assert plan.count("from_json(StructField(items") == 1
+    assert plan.count("from_json(ArrayType(StructType(StructField(items") == 1
 
 
 def test_region_filter_prunes_landing_partitions(spark, sf001):

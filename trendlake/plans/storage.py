@@ -18,6 +18,7 @@ from trendlake.operators.joins import join_categories, stored_side
 from trendlake.plans.reference_sql_parts import CAPTURED_AT, CLEANSED_CTE, DIMENSION_CTE, TYPED_LANDING
 from trendlake.schemas import CLEANSED_COLUMNS, CLEANSED_SCHEMA, DEFAULT_CLEANSED_REGIONS, LANDING_COLUMNS
 from trendlake.session import path_exists, work_dir
+from trendlake.sinks.changelog import compact, read_current, write_changes
 from trendlake.sinks.landing_csv import read_landing_csv, write_landing_csv
 from trendlake.sinks.parquet import replace_partitions
 from trendlake.sources.catalog import describe_table, infer_landing_schema, register_csv_table, sync_partitions
@@ -99,9 +100,12 @@ def curated_with_batches(landing: DataFrame, docs: DataFrame, regions=DEFAULT_CL
     return join_categories(typed, category_dimension(docs), "inner")
 
 
-def load_increment(curated: DataFrame, cutoff, warehouse: str, ledger: str, load_id: int) -> None:
+def load_increment(curated: DataFrame, cutoff, warehouse: str, ledger: str, load_id: int, landed: DataFrame | None = None) -> None:
     """One run: load rows of batches landed by ``cutoff`` and not yet recorded in the ledger.
 
+    The batches (source_file, landed_at) are looked up in ``landed``, if given:
+    only the new ones are then typed and joined, not the whole history.
+
     Rows go to the warehouse under load_id=<id>, then the run's batches are
     recorded in the ledger under the same id. Readers only see loads that are
     in the ledger, so a run that stops before recording is invisible and its
@@ -109,7 +113,7 @@ def load_increment(curated: DataFrame, cutoff, warehouse: str, ledger: str, load
     partition only.
     """
     spark = curated.sparkSession
-    batches = curated.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+    batches = (landed or curated).groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
     due = batches.where(F.col("landed_at") <= F.lit(cutoff))
     done = read_ledger(spark, ledger)
     new = due.join(done, "source_file", "left_anti").select("source_file").transform(stored_side)
@@ -157,7 +161,7 @@ def warehouse_incremental_load(spark: SparkSession, tables_dir: str, runs: int =
     step = (last - first) / runs
     for i in range(1, runs + 1):
         cutoff = last if i == runs else first + step * i
-        load_increment(curated, cutoff, warehouse, ledger, load_id=i)
+        load_increment(curated, cutoff, warehouse, ledger, i, tables.landing_rows.where(F.col("region").isin(list(DEFAULT_CLEANSED_REGIONS))))
     schema = curated.select(*CURATED_COLUMNS).schema
     return read_warehouse(spark, warehouse, ledger, schema)
 
@@ -184,14 +188,6 @@ def batch_snapshots(landing: DataFrame) -> DataFrame:
     )
 
 
-def newest_per_video(rows: DataFrame) -> DataFrame:
-    """The newest row per video by (captured_at, region, batch)."""
-    best = rows.groupBy("video_id").agg(
-        F.max_by(F.struct(*[c for c in SNAPSHOT_COLUMNS if c != "video_id"]), F.struct(*_ORDER)).alias("s")
-    )
-    return best.select("video_id", *[F.col(f"s.{c}").alias(c) for c in SNAPSHOT_COLUMNS if c != "video_id"])
-
-
 SNAPSHOT_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("video_id", T.StringType()),
@@ -208,47 +204,38 @@ SNAPSHOT_TABLE_SCHEMA = T.StructType(
     ]
 )
 
-BUCKETS = 16
+#: Merges between two compactions of the stored table.
+COMPACT_EVERY = 50
 
 
-def merge_into_snapshot_table(incoming: DataFrame, table: str, buckets: int = BUCKETS) -> None:
-    """Upsert per-video rows into the stored table keyed by video_id.
+def merge_batch(snapshots: DataFrame, table: str, number: int) -> None:
+    """Merge one batch's per-video rows into the stored table keyed by video_id.
 
-    A stored row is replaced only by a newer one; merging the same rows again
-    changes nothing. The table is partitioned by a hash bucket of video_id and
-    only the buckets touched by ``incoming`` are rewritten (the merged buckets
-    are checkpointed first, since they are read and replaced in one job).
+    The batch is added to the table's change log under its ``number``; merging it
+    again replaces it there. A video's stored row is the newest by capture time,
+    whenever it was merged, so a late batch never hides a newer one. A merge costs
+    as much as the batch is large; every ``COMPACT_EVERY`` merges the log is compacted.
     """
-    spark = incoming.sparkSession
-    bucket = F.pmod(F.xxhash64("video_id"), F.lit(buckets)).cast("int")
-    new = incoming.select(*SNAPSHOT_COLUMNS).withColumn("bucket", bucket)
-    if path_exists(spark, table):
-        stored_schema = T.StructType(list(SNAPSHOT_TABLE_SCHEMA.fields) + [T.StructField("bucket", T.IntegerType())])
-        current = spark.read.schema(stored_schema).parquet(table).join(new.select("bucket").distinct(), "bucket", "left_semi")
-    else:
-        current = spark.createDataFrame([], new.schema)
-    merged = newest_per_video(current.drop("bucket").unionByName(new.drop("bucket"))).withColumn("bucket", bucket).transform(stored_side)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+    write_changes(snapshots.select(*SNAPSHOT_COLUMNS).coalesce(1), table, number)
+    if number % COMPACT_EVERY == COMPACT_EVERY - 1:
+        compact(snapshots.sparkSession, table, ["video_id"], SNAPSHOT_TABLE_SCHEMA, _ORDER)
 
 
-def merge_latest_snapshot(spark: SparkSession, tables_dir: str, rounds: int = 4) -> DataFrame:
-    """Merge landed batches into a stored current-state table in landing order, then read it.
+def read_snapshot_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored current row of every video."""
+    return read_current(spark, table, ["video_id"], SNAPSHOT_TABLE_SCHEMA, _ORDER).select(*SNAPSHOT_COLUMNS)
 
-    Batches are merged in ``rounds`` groups of consecutive landing times (the
-    merge keeps the newest capture, so grouping consecutive batches gives the
-    same table as merging them one at a time); the last group is merged twice
-    to show that a repeated merge changes nothing.
-    """
+
+def merge_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every landed batch, in landing order, into a stored current-state table, then read it."""
     snaps = batch_snapshots(Tables(spark, tables_dir).landing_rows).transform(stored_side)
-    t = F.unix_micros("landed_at")
-    lo, hi = snaps.agg(F.min(t), F.max(t)).first()
-    width = (hi - lo + 1) if lo is not None else 1
-    grouped = snaps.withColumn("round", F.least(F.floor((t - F.lit(lo or 0)) * rounds / F.lit(width)), F.lit(rounds - 1)))
+    batches = snaps.groupBy("batch").agg(F.min("landed_at").alias("landed_at")).orderBy("landed_at", "batch").select("batch").collect()
+    # Sorted by batch, so that a merge reads its own rows only.
+    staged = snaps.repartitionByRange("batch").sortWithinPartitions("batch").transform(stored_side)
     table = f"{work_dir(spark, 'snapshot')}/current"
-    for r in [*range(rounds), rounds - 1]:
-        incoming = newest_per_video(grouped.where(F.col("round") == r))
-        merge_into_snapshot_table(incoming, table)
-    return spark.read.schema(SNAPSHOT_TABLE_SCHEMA).parquet(table).select(*SNAPSHOT_COLUMNS)
+    for number, row in enumerate(batches):
+        merge_batch(staged.where(F.col("batch") == row.batch), table, number)
+    return read_snapshot_table(spark, table)
 
 
 # ------------------------------------------------------------------ catalog and SQL

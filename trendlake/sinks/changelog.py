@@ -63,18 +63,20 @@ def _log(spark: SparkSession, path: str, schema: T.StructType) -> tuple[int | No
     return upto, log
 
 
-def read_current(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+def read_current(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, newest_by: Sequence[str] = (BATCH_COLUMN,)) -> DataFrame:
     """The newest row per key: the newest snapshot plus the log batches after it.
 
     ``schema`` declares the logged columns, so an empty log reads as an empty table.
+    The row logged last is the newest, or the one with the greatest ``newest_by``
+    where rows can arrive late.
     """
     _, log = _log(spark, path, schema)
     values = [c for c in schema.fieldNames() if c not in keys]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v"))
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*newest_by)).alias("v"))
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> int | None:
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, newest_by: Sequence[str] = (BATCH_COLUMN,)) -> int | None:
     """Snapshot the current rows up to the newest logged batch; returns that batch id.
 
     Safe to rerun: the snapshot for a given batch id is rewritten whole.
@@ -85,6 +87,6 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: T.Struc
     upto = spark.read.schema(full).parquet(path).agg(F.max(BATCH_COLUMN)).first()[0]
     if upto is None:
         return None
-    current = read_current(spark, path, keys, schema)
+    current = read_current(spark, path, keys, schema, newest_by)
     current.write.mode("overwrite").parquet(f"{_snapshots(path)}/upto={int(upto)}")
     return int(upto)
