@@ -17,6 +17,7 @@ from trendlake.functions.urls import decode_object_key
 from trendlake.operators import cleanse, dimension, extract, page_reports
 from trendlake.operators.joins import join_categories
 from trendlake.schemas import LANDING_COLUMNS
+from trendlake.operators.page_reports import items_without_id
 from trendlake.sinks.catalog_table import write_catalog_table
 from trendlake.sinks.landing_csv import read_landing_csv, write_landing_csv
 from trendlake.sinks.parquet import write_dataset
@@ -259,3 +260,10 @@ def test_quarantine_names_id_less_items_and_unreadable_bodies(spark):
     pages = _pages(spark, [_page("p0", 1, EDGE_PAGE), _page("p1", 2, '{"items": [{"id": 7, "statistics": {}}, ')])
     got = sorted((r.page_path, r.item_index, r.reason) for r in extract.quarantined_responses(pages).collect())
     assert got == [("p0", 7, "missing_id"), ("p1", None, "invalid_json")]
+
+
+def test_every_element_keeps_its_index(spark):
+    """Elements that aren't objects count as items without an id; text after an object makes its body unreadable."""
+    bodies = ['{"items": [5, {"id": null}, {"id": "a", "statistics": {}}, "x", {"id": 7, "statistics": {"viewCount": "1"}}]}', '{"items": [{"id": null}]} {}', '{"items": [{"id": null}]}, {"items": []}']
+    found = items_without_id(_pages(spark, [_page(f"p{i}", i, body) for i, body in enumerate(bodies)]))
+    assert sorted(tuple(r)[0::2] + (r.has_statistics,) for r in found.collect()) == [("p0", 0, False), ("p0", 1, False), ("p0", 3, False), ("p0", 4, True)]
