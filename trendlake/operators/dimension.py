@@ -105,15 +105,8 @@ def category_dimension(docs: DataFrame) -> DataFrame:
     )
 
 
-def category_dimension_history(docs: DataFrame) -> DataFrame:
-    """Every version of each (region, category_id) with its validity interval.
-
-    Versions come from the valid documents in (written_at, doc_path) order; a
-    version is valid from its document's written_at until the next version's
-    (valid_to NULL for the current one). The first version is valid from the
-    beginning (valid_from NULL), so no entry is left without a title. Within a
-    document, the first item with the id counts.
-    """
+def category_versions(docs: DataFrame) -> DataFrame:
+    """The row that each valid document gives a (region, category_id): its first item with that id."""
     items = valid_category_items(docs).select(
         F.lower("region").alias("region"),
         "doc_path",
@@ -124,7 +117,19 @@ def category_dimension_history(docs: DataFrame) -> DataFrame:
         F.try_variant_get("item", "$.snippet.assignable", "boolean").alias("assignable"),
     ).where(F.col("category_id").isNotNull())
     first_in_doc = Window.partitionBy("region", "category_id", "doc_path").orderBy("item_index")
-    versions = items.withColumn("_n", F.row_number().over(first_in_doc)).where(F.col("_n") == 1)
+    return items.withColumn("_n", F.row_number().over(first_in_doc)).where(F.col("_n") == 1).drop("_n")
+
+
+def category_dimension_history(docs: DataFrame) -> DataFrame:
+    """Every version of each (region, category_id) with its validity interval.
+
+    Versions come from the valid documents in (written_at, doc_path) order; a
+    version is valid from its document's written_at until the next version's
+    (valid_to NULL for the current one). The first version is valid from the
+    beginning (valid_from NULL), so no entry is left without a title. Within a
+    document, the first item with the id counts.
+    """
+    versions = category_versions(docs)
     order = Window.partitionBy("region", "category_id").orderBy("written_at", "doc_path")
     return versions.select(
         "region",

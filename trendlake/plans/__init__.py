@@ -7,7 +7,7 @@ warehouse tables, stream checkpoints) write below the shared checkpoint folder
 (``spark.checkpoint.dir``) and return what they read back.
 """
 
-from trendlake.plans import chart_analytics, discovery, ingest, monitoring, responses, retention, storage, stored_views, tag_analytics
+from trendlake.plans import chart_analytics, discovery, ingest, monitoring, responses, retention, storage, stored_views, tag_analytics, upkeep
 
 # Every job by name: (spark, tables_dir) -> DataFrame.
 JOBS = {
@@ -93,6 +93,7 @@ JOBS = {
             ],
         ),
         (retention, ["purge_removed_videos"]),
+        (upkeep, ["category_summary_changes"]),
         (stored_views, ["cluster_entries_for_lookups", "period_reach_from_summaries", "apply_column_mapping"]),
         (discovery, ["related_videos", "near_duplicate_titles", "related_channel_groups", "predict_category_from_text", "forecast_next_capture_views"]),
     ]
