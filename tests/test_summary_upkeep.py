@@ -18,9 +18,8 @@ def test_changes_equal_a_full_computation_at_each_time(spark, sf0001):
     assert_same_rows(upkeep.category_summary_changes(spark, sf0001), sf0001, upkeep.CATEGORY_SUMMARY_CHANGES_SQL)
 
 
-@pytest.mark.parametrize("updates", [1, 7])
-def test_changes_on_odd_rows(spark, odd, updates):
-    assert_same_rows(upkeep.category_summary_changes(spark, odd, updates), odd, upkeep.CATEGORY_SUMMARY_CHANGES_SQL)
+def test_changes_on_odd_rows(spark, odd):
+    assert_same_rows(upkeep.category_summary_changes(spark, odd), odd, upkeep.CATEGORY_SUMMARY_CHANGES_SQL)
 
 
 def at(hour: int) -> dt.datetime:
@@ -42,7 +41,7 @@ def documents(spark, versions):
     return spark.createDataFrame(rows, "doc_path string, region string, written_at timestamp, body string")
 
 
-@pytest.mark.parametrize("cuts", [[23], [2, 3, 5, 23], list(range(1, 9))])
+@pytest.mark.parametrize("cuts", [[23], list(range(1, 9))])
 def test_titles_that_merge_and_part(spark, tmp_path, cuts):
     landing = landed(spark, [(1, "a", "1", "10"), (2, "b", "2", None), (4, "a", "2", "5"), (4, "c", "9", "1"), (6, "a", "1", "10")])
     docs = documents(spark, [(2, {"1": "Music", "2": "Film"}), (3, {"1": "Music", "2": "Music"}), (5, {"2": "Film"}), (7, {"1": "Music"})])

@@ -11,7 +11,7 @@ from trendlake.plans import tag_analytics as jobs
 from trendlake.plans.reference_sql_parts import ENTRIES_CTE
 
 
-@pytest.mark.parametrize("name", ["tag_frequency", "tag_cooccurrence"])
+@pytest.mark.parametrize("name", ["tag_frequency", "tag_cooccurrence", "rising_tags"])
 @pytest.mark.parametrize("data", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, data):
     folder = request.getfixturevalue(data)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.operators.joins import join_categories
+from trendlake.operators.joins import join_categories, stored_side
 
 
 def _month(ts) -> F.Column:
@@ -162,3 +162,25 @@ def uncategorized_entries(entries: DataFrame, dimension: DataFrame) -> DataFrame
     return unmatched.groupBy("region", "category_id").agg(
         F.count(F.lit(1)).alias("entries"), F.countDistinct("video_id").alias("videos")
     )
+
+
+def rank_movement(positions: DataFrame) -> DataFrame:
+    """Each listed video's position in a run and how far it climbed since its region's capture before.
+
+    Captures follow each other by capture time, ties by run id. Only the capture
+    just before is compared: a video that was missing there has no movement.
+    """
+    best = positions.where(F.col("video_id").isNotNull()).groupBy("run_id", "video_id").agg(
+        F.max("region").alias("region"), F.max("captured_at").alias("captured_at"), F.min("position").alias("position")
+    )
+    best = stored_side(best)
+    captures = best.groupBy("run_id").agg(F.max("region").alias("region"), F.max("captured_at").alias("captured_at"))
+    in_order = Window.partitionBy("region").orderBy("captured_at", "run_id")
+    numbered = captures.select("*", F.row_number().over(in_order).alias("nth"), F.lag("run_id").over(in_order).alias("previous_run_id"))
+    listed = best.select("run_id", "video_id", "position").join(stored_side(numbered), "run_id")
+    before = Window.partitionBy("region", "video_id").orderBy("nth")
+    previous = F.when(F.lag("nth").over(before) == F.col("nth") - 1, F.lag("position").over(before))
+    return listed.withColumn("previous_position", previous).select(
+        "run_id", "region", "captured_at", "video_id", "position", "previous_run_id", "previous_position",
+        (F.col("previous_position") - F.col("position")).alias("movement"),
+    )

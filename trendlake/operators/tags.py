@@ -6,11 +6,12 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlake.functions.text import NO_TAGS
+from trendlake.operators.joins import stored_side
 
 # Characters trimmed from the ends of a tag: space, tab, LF, CR, vertical tab, form feed.
 WHITE_SPACE = " \t\n\r\x0b\x0c"
@@ -56,6 +57,31 @@ def tag_cooccurrence(landing: DataFrame, min_videos: int = 5) -> DataFrame:
     return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("videos")).where(F.col("videos") >= min_videos)
 
 
+def rising_tags(entries: DataFrame, min_videos: int = 3) -> DataFrame:
+    """Tags whose share of a region's entries in a month is at least twice that of the month before.
+
+    ``entries`` have ``tags`` and ``captured_at``. A month counts only if the region
+    has entries in the one before it, and a tag only if ``min_videos`` videos carry it.
+    """
+    month = (F.year("captured_at") * 12 + F.month("captured_at") - 1).alias("month_number")
+    dated = entries.where(F.col("captured_at").isNotNull()).select("region", month, "video_id", "tags")
+    sizes = dated.groupBy("region", "month_number").agg(F.count(F.lit(1)).alias("size"))
+    by_region = Window.partitionBy("region").orderBy("month_number")
+    follows = lambda window: F.lag("month_number").over(window) == F.col("month_number") - 1
+    months = sizes.withColumn("follows", F.coalesce(follows(by_region), F.lit(False)))
+
+    tagged = dated.select("region", "month_number", "video_id", F.explode(normalized_tags(F.col("tags"))).alias("tag"))
+    counts = tagged.groupBy("region", "month_number", "tag").agg(F.count(F.lit(1)).alias("entries"), F.countDistinct("video_id").alias("videos"))
+    shares = counts.join(stored_side(months), ["region", "month_number"]).withColumn("share", F.col("entries") / F.col("size"))
+    by_tag = Window.partitionBy("region", "tag").orderBy("month_number")
+    previous = F.coalesce(F.when(follows(by_tag), F.lag("share").over(by_tag)), F.lit(0.0))
+    risen = shares.withColumn("previous_share", previous).where(
+        F.col("follows") & (F.col("videos") >= min_videos) & (F.col("share") >= 2 * F.col("previous_share"))
+    )
+    name = F.format_string("%04d-%02d", F.floor(F.col("month_number") / 12), F.col("month_number") % 12 + 1)
+    return risen.select("region", name.alias("month"), "tag", "entries", "videos", "share", "previous_share")
+
+
 # ---------------------------------------------------------------- heavy hitters
 
 _SUMMARY = T.StructType(

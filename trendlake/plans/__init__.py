@@ -78,9 +78,9 @@ JOBS = {
         ),
         (
             responses,
-            ["page_parse_report", "items_without_id", "resolve_mixed_statistics", "chart_run_completeness", "chart_positions_from_tokens"],
+            ["page_parse_report", "items_without_id", "resolve_mixed_statistics", "chart_run_completeness", "chart_positions_from_tokens", "chart_rank_movement", "channel_dimension"],
         ),
-        (tag_analytics, ["tag_frequency", "tag_cooccurrence", "heavy_hitter_tags", "approx_distinct_videos", "approx_view_quantiles"]),
+        (tag_analytics, ["tag_frequency", "tag_cooccurrence", "rising_tags", "heavy_hitter_tags", "approx_distinct_videos", "approx_view_quantiles"]),
         (
             storage,
             [
