@@ -76,3 +76,37 @@ def test_change_log_compaction_keeps_the_current_rows(spark):
     assert got == [("a", 2), ("b", 5), ("c", 1)]
     assert compact(spark, path, ["k"], schema) == 2
     assert sorted(tuple(r) for r in read_current(spark, path, ["k"], schema).collect()) == got
+
+
+SNAPSHOTS = "video_id string, region string, batch string, captured_at timestamp, title string, channel_title string, category_id long, views long, likes long, dislikes long, comment_count long, landed_at timestamp"
+
+
+def test_merging_many_batches_takes_no_more_jobs_and_changes_only_older_rows(spark, tmp_path):
+    import datetime as dt
+
+    def snapshot(video, captured, landed, views):
+        start = dt.datetime(2025, 1, 1)
+        at = start + dt.timedelta(hours=captured)
+        return (video, "us", f"b{captured:03}", at, "t", "c", 1, views, 0, 0, 0, start + dt.timedelta(hours=landed))
+
+    def jobs_of(name, rows, number):
+        spark.sparkContext.setJobGroup(name, name)
+        jobs.merge_batches(spark.createDataFrame(rows, SNAPSHOTS), table, number)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    def stored():
+        return {r.video_id: r.views for r in jobs.read_snapshot_table(spark, table).collect()}
+
+    table = str(tmp_path / "few")
+    few = jobs_of("few batches", [snapshot("a", 5, 5, 5), snapshot("a", 3, 6, 3), snapshot("b", 5, 5, 50)], 0)
+    assert stored() == {"a": 5, "b": 50}
+    log = spark.read.parquet(table)
+    assert sorted((r.video_id, r.batch) for r in log.collect()) == [("a", "b005"), ("b", "b005")]  # the late batch b003 changed nothing
+    jobs.merge_batches(spark.createDataFrame([snapshot("a", 5, 5, 5), snapshot("b", 4, 9, 40), snapshot("c", 1, 9, 10)], SNAPSHOTS), table, 1)
+    assert stored() == {"a": 5, "b": 50, "c": 10}
+    assert spark.read.parquet(table).count() == 3
+
+    table = str(tmp_path / "many")
+    assert jobs_of("many batches", [snapshot("a", i, i, i) for i in range(200)], 0) <= few + 2
+    assert stored() == {"a": 199}
+    assert spark.read.parquet(table).count() == 200  # each batch replaced the row of the one before

@@ -6,7 +6,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -204,21 +204,23 @@ SNAPSHOT_TABLE_SCHEMA = T.StructType(
     ]
 )
 
-#: Merges between two compactions of the stored table.
-COMPACT_EVERY = 50
+def merge_batches(snapshots: DataFrame, table: str, number: int) -> None:
+    """Merge landed batches' per-video rows, batch after batch as they landed, into the stored table keyed by video_id.
 
-
-def merge_batch(snapshots: DataFrame, table: str, number: int) -> None:
-    """Merge one batch's per-video rows into the stored table keyed by video_id.
-
-    The batch is added to the table's change log under its ``number``; merging it
-    again replaces it there. A video's stored row is the newest by capture time,
-    whenever it was merged, so a late batch never hides a newer one. A merge costs
-    as much as the batch is large; every ``COMPACT_EVERY`` merges the log is compacted.
+    At its batch's turn a row inserts its video, or replaces the stored row if it is newer
+    by capture time; a late batch's older rows change nothing, nor does a batch merged again.
+    Batches only meet in the videos that they share, so all videos take their turns at the same
+    time and any number of batches is one job. Every insert and replacement is kept in the
+    table's change log under this merge's ``number``.
     """
-    write_changes(snapshots.select(*SNAPSHOT_COLUMNS).coalesce(1), table, number)
-    if number % COMPACT_EVERY == COMPACT_EVERY - 1:
-        compact(snapshots.sparkSession, table, ["video_id"], SNAPSHOT_TABLE_SCHEMA, _ORDER)
+    spark = snapshots.sparkSession
+    stored = read_snapshot_table(spark, table).select("*", F.lit(None).cast("timestamp").alias("landed_at"), F.lit(False).alias("arriving"))
+    rows = stored.unionByName(snapshots.select(*SNAPSHOT_COLUMNS, "landed_at", F.lit(True).alias("arriving")))
+    earlier = Window.partitionBy("video_id").orderBy("arriving", "landed_at", "batch").rowsBetween(Window.unboundedPreceding, -1)
+    turns = rows.select("*", F.struct(*_ORDER).alias("place")).withColumn("current", F.max("place").over(earlier))
+    changes = turns.where(F.col("arriving") & (F.col("current").isNull() | (F.col("place") > F.col("current"))))
+    write_changes(changes.select(*SNAPSHOT_COLUMNS), table, number)
+    compact(spark, table, ["video_id"], SNAPSHOT_TABLE_SCHEMA, _ORDER)
 
 
 def read_snapshot_table(spark: SparkSession, table: str) -> DataFrame:
@@ -226,15 +228,17 @@ def read_snapshot_table(spark: SparkSession, table: str) -> DataFrame:
     return read_current(spark, table, ["video_id"], SNAPSHOT_TABLE_SCHEMA, _ORDER).select(*SNAPSHOT_COLUMNS)
 
 
-def merge_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every landed batch, in landing order, into a stored current-state table, then read it."""
+def merge_latest_snapshot(spark: SparkSession, tables_dir: str, runs: int = 4) -> DataFrame:
+    """Merge every landed batch, in landing order, into a stored current-state table in ``runs`` successive cut-offs, then read it."""
     snaps = batch_snapshots(Tables(spark, tables_dir).landing_rows).transform(stored_side)
-    batches = snaps.groupBy("batch").agg(F.min("landed_at").alias("landed_at")).orderBy("landed_at", "batch").select("batch").collect()
-    # Sorted by batch, so that a merge reads its own rows only.
-    staged = snaps.repartitionByRange("batch").sortWithinPartitions("batch").transform(stored_side)
+    batches = snaps.groupBy("batch").agg(F.min("landed_at").alias("landed_at")).transform(stored_side)
+    first, last = batches.agg(F.min("landed_at"), F.max("landed_at")).first()
+    landed = snaps.drop("landed_at").join(batches, "batch")
     table = f"{work_dir(spark, 'snapshot')}/current"
-    for number, row in enumerate(batches):
-        merge_batch(staged.where(F.col("batch") == row.batch), table, number)
+    cutoffs = [] if first is None else [first + (last - first) / runs * i for i in range(1, runs)]
+    for number, (after, until) in enumerate(zip([None, *cutoffs], [*cutoffs, None])):
+        due = landed if after is None else landed.where(F.col("landed_at") > F.lit(after))
+        merge_batches(due if until is None else due.where(F.col("landed_at") <= F.lit(until)), table, number)
     return read_snapshot_table(spark, table)
 
 
