@@ -45,6 +45,29 @@ def test_heavy_hitters_small_summary_keeps_bounds(spark):
     assert not any(t.startswith("rare") for t in got)
 
 
+def test_heavy_hitters_hold_few_counters_while_rare_tags_arrive():
+    import pyarrow as pa
+
+    from trendlake.operators import tags
+
+    sizes, reduce = [], tags._reduce
+
+    def watched(counts, k, most):
+        sizes.append(len(counts))
+        return reduce(counts, k, most)
+
+    # Every entry has a tag of its own; half of them also have a common one.
+    n, size = 40_000, 500
+    entries = [["common", f"rare{i}"] if i % 2 else [f"rare{i}"] for i in range(n)]
+    batches = [pa.RecordBatch.from_pydict({"region": ["us"] * size, "tags": entries[i : i + size]}) for i in range(0, n, size)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tags, "_reduce", watched)
+        rows = [r for out in tags._partition_summaries(0.01, 2_000)(iter(batches)) for r in out.to_pylist()]
+    assert max(sizes) < 6_000
+    assert sum(r["entries"] for r in rows) == n
+    assert n / 2 - 0.01 * n <= next(r["count"] for r in rows if r["tag"] == "common") <= n / 2
+
+
 @pytest.mark.parametrize("data", ["sf001", "odd"])
 def test_approx_distinct_within_five_percent(spark, request, data):
     folder = request.getfixturevalue(data)

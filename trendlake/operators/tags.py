@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,53 +97,81 @@ _SUMMARY = T.StructType(
 )
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: keep the k largest counters minus the (k+1)-th largest."""
+#: Counters that a task holds before it first reduces them.
+HELD = 500_000
+
+
+def _reduce(counts: pd.Series, k: int, most: int) -> tuple[pd.Series, int]:
+    """Misra-Gries reduction: keep the k largest counters minus the (k+1)-th largest, or minus ``most`` if that is less.
+
+    Also returns what was taken from each counter.
+    """
     if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = ordered.iloc[k]
-    top = ordered.iloc[:k] - cut
-    return top[top > 0]
-
-
-def _partition_summaries(epsilon: float):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, pd.Series] = {}
-        entries: dict[str, int] = {}
-        occurrences: dict[str, int] = {}
+        return counts, 0
+    cut = min(int(counts.nlargest(k + 1).iloc[-1]), most)
+    left = counts - cut
+    return left[left > 0], cut
+
+
+def _partition_summaries(epsilon: float, held: int):
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries, occurrences, taken = Counter(), Counter(), Counter()
+        summary = pa.table({"region": pa.array([], pa.string()), "tag": pa.array([], pa.string()), "count": pa.array([], pa.int64())})
+        found, waiting = [], 0
+
+        def added() -> pa.Table:
+            sums = pa.concat_tables([summary, *found]).group_by(["region", "tag"], use_threads=False).aggregate([("count", "sum")])
+            return sums.select(["region", "tag", "count_sum"]).rename_columns(["region", "tag", "count"])
+
+        def reduced(table: pa.Table) -> pa.Table:
+            parts = []
+            for region, part in table.to_pandas().groupby("region", sort=False):
+                # Enough counters that the task's under-count is at most epsilon * entries.
+                k = max(1, math.ceil(occurrences[region] / (epsilon * entries[region])))
+                counts, cut = _reduce(part["count"], k, math.floor(epsilon * entries[region]) - taken[region])
+                taken[region] += cut
+                parts.append(part.loc[counts.index].assign(count=counts))
+            return pa.Table.from_pandas(pd.concat(parts), table.schema, preserve_index=False) if parts else table
+
         for batch in batches:
-            for region, part in batch.groupby("region", sort=False):
-                tags = part["tags"].explode().dropna()
-                entries[region] = entries.get(region, 0) + len(part)
-                occurrences[region] = occurrences.get(region, 0) + len(tags)
-                found = tags.value_counts()
-                counts[region] = found if region not in counts else counts[region].add(found, fill_value=0)
-        for region, n in entries.items():
-            # Enough counters that this task's under-count is at most epsilon * n.
-            k = max(1, math.ceil(occurrences[region] / (epsilon * n)))
-            summary = _reduce(counts.get(region, pd.Series(dtype="int64")), k)
-            out = pd.DataFrame({"region": region, "tag": summary.index.astype(str), "count": summary.values.astype("int64")})
-            out["entries"] = 0
-            out.loc[len(out)] = [region, None, 0, n]
-            yield out
+            regions, tags = batch.column("region"), batch.column("tags")
+            for region in pc.value_counts(regions).to_pylist():
+                entries[region["values"]] += region["counts"]
+            one = pa.table({"region": regions.take(pc.list_parent_indices(tags)), "tag": pc.list_flatten(tags)})
+            for region in pc.value_counts(one["region"]).to_pylist():
+                occurrences[region["values"]] += region["counts"]
+            counted = one.group_by(["region", "tag"], use_threads=False).aggregate([([], "count_all")])
+            found.append(counted.select(["region", "tag", "count_all"]).rename_columns(["region", "tag", "count"]))
+            waiting += counted.num_rows
+            if waiting > max(held, summary.num_rows):
+                summary = added()
+                found, waiting = [], 0
+                if summary.num_rows > held:
+                    summary = reduced(summary)
+        summary = reduced(added())
+        yield from summary.append_column("entries", pa.array([0] * summary.num_rows, pa.int64())).to_batches()
+        yield pa.RecordBatch.from_pydict(
+            {"region": list(entries), "tag": [None] * len(entries), "count": [0] * len(entries), "entries": list(entries.values())},
+            pa.schema([("region", pa.string()), ("tag", pa.string()), ("count", pa.int64()), ("entries", pa.int64())]),
+        )
 
     return summarize
 
 
-def heavy_hitter_tags(landing: DataFrame, share: float = 0.01, epsilon: float = 0.001) -> DataFrame:
+def heavy_hitter_tags(landing: DataFrame, share: float = 0.01, epsilon: float = 0.001, held: int = HELD) -> DataFrame:
     """Tags carried by at least ``share`` of a region's entries, from one pass over the entries.
 
     Each task summarizes its entries' tags per region with Misra-Gries
     counters, as many as keep its under-count within epsilon times its entries
-    (tag occurrences / (epsilon * entries)); only the summaries are shuffled
-    and added up, so the long tail of rare tags never moves. Estimates are
+    (tag occurrences / (epsilon * entries)); it reduces them whenever it holds more
+    than ``held``, so its memory doesn't follow the number of different tags. Only the
+    summaries are stored and added up, so the long tail of rare tags never moves. Estimates are
     low by at most epsilon * N (N = the region's entries), so every tag with a
     true count of at least share * N is reported and none below
     (share - epsilon) * N.
     """
     entries = landing.select("region", normalized_tags(F.col("tags")).alias("tags"))
-    summaries = entries.mapInPandas(_partition_summaries(epsilon), _SUMMARY)
+    summaries = entries.mapInArrow(_partition_summaries(epsilon, held), _SUMMARY).transform(stored_side)
     merged = summaries.groupBy("region", "tag").agg(F.sum("count").alias("count"))
     totals = summaries.groupBy("region").agg(F.sum("entries").alias("n"))
     return (
