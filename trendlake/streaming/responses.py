@@ -62,9 +62,13 @@ STATUS_SCHEMA = T.StructType(
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
-    """Replace the partitions of micro-batch ``batch_id`` (optionally split further by ``by``)."""
+    """Replace the partitions of micro-batch ``batch_id`` (optionally split further by ``by``).
+
+    Rows are brought together by ``by`` first, so that not every task writes a file of its own into every partition.
+    """
     (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        (df.hint("rebalance", *by) if by else df)
+        .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by, "batch_id")
