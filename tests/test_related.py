@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from trendlake.operators import related
 from trendlake.operators.related import related_videos, tag_sets
 
 
@@ -44,6 +45,18 @@ def test_common_tags_and_equal_sets(spark, head):
     assert related_videos(landing.where("video_id LIKE 'same%'")).count() == 0
 
 
+@pytest.mark.parametrize("kinds, carried, heads", [(40, 2, [16, 16]), (10, 5, None)])
+def test_common_tags_that_meet(spark, monkeypatch, kinds, carried, heads):
+    """Sets with two common tags are found by both at once, without going through all that have either."""
+    r = random.Random(5)
+    tags = {f"v{i}": {*(f"common {t}" for t in r.sample(range(kinds), carried)), *(f"own {i} {n}" for n in range(r.randint(0, 9)))} for i in range(600)}
+    landing = spark.createDataFrame([(v, "us", "|".join(own)) for v, own in tags.items()], "video_id string, region string, tags string")
+    lengths, list_heads = [], related.list_heads
+    monkeypatch.setattr(related, "list_heads", lambda listed, head: lengths.append(head) or list_heads(listed, head))
+    assert_most_similar(related_videos(landing, 5), tags, 5)
+    assert heads is None or lengths == heads
+
+
 @pytest.mark.parametrize("data", ["sf0001", "odd"])
 def test_stored_videos(spark, request, data):
     landing = spark.read.parquet(f"{request.getfixturevalue(data)}/landing_rows.parquet")
